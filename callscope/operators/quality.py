@@ -62,9 +62,10 @@ def check_ended_after_started(calls: DataFrame) -> DataFrame:
 
 def check_relationships(child: DataFrame, parent: DataFrame, key: str = "call_id") -> DataFrame:
     """Child rows whose non-NULL key matches no parent key (an anti-join on the key)."""
-    return child.where(F.col(key).isNotNull()).join(
+    orphans = child.where(F.col(key).isNotNull()).join(
         parent.select(key).where(F.col(key).isNotNull()), key, "left_anti"
     )
+    return orphans.select(*child.columns)
 
 
 def check_row_count(df: DataFrame, expected: int, label: str = "head_it") -> DataFrame:
