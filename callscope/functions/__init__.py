@@ -2,6 +2,7 @@
 
 from callscope.functions.columns import (
     blank_to_null,
+    call_key_date,
     coerce_boolean,
     coerce_numeric,
     duration_seconds,
@@ -14,6 +15,6 @@ from callscope.functions.columns import (
 )
 
 __all__ = [
-    "blank_to_null", "coerce_boolean", "coerce_numeric", "duration_seconds", "fill_unknown",
+    "blank_to_null", "call_key_date", "coerce_boolean", "coerce_numeric", "duration_seconds", "fill_unknown",
     "hangup_flag", "hour_start", "parse_event_time", "safe_ratio", "seconds_between",
 ]

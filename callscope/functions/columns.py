@@ -94,3 +94,13 @@ def hour_start(ts: str | Column) -> Column:
     return F.make_timestamp_ntz(
         F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0)
     )
+
+
+def call_key_date(call_id: str | Column = "call_id") -> Column:
+    """The call date written in a call key (characters 6-13, yyyyMMdd), or 'other'.
+
+    Used as the storage partition of staged events and call facts: every event
+    of a call shares it, so one call never spans two partitions.
+    """
+    digits = F.substring(_col(call_id), 6, 8)
+    return F.when(digits.rlike(r"^\d{8}$"), digits).otherwise(F.lit("other"))
