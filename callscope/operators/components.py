@@ -16,7 +16,11 @@ from callscope.sources.scratch import ensure_checkpoint_dir
 
 
 def company_components(sessions: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """One row per linked node: role, company, component (smallest company) and component size."""
+    """One row per linked node: role, company, component (smallest company) and component size.
+
+    Labels are whole nodes ordered by (company, role), so two components whose
+    smallest company text is equal still get their own label and size.
+    """
     ensure_checkpoint_dir(sessions.sparkSession)
     pairs = (
         sessions.where(F.col("caller_company").isNotNull() & F.col("agent_company").isNotNull())
@@ -34,7 +38,7 @@ def company_components(sessions: DataFrame, max_rounds: int = 100) -> DataFrame:
     labels = (
         edges.select(F.col("src").alias("node"))
         .distinct()
-        .select("node", F.col("node.company").alias("label"))
+        .select("node", F.struct(F.col("node.company").alias("company"), F.col("node.role").alias("role")).alias("label"))
         .checkpoint(eager=True)
     )
     for _ in range(max_rounds):
@@ -60,6 +64,6 @@ def company_components(sessions: DataFrame, max_rounds: int = 100) -> DataFrame:
     return labels.join(sizes, "label").select(
         F.col("node.role").alias("role"),
         F.col("node.company").alias("company"),
-        F.col("label").alias("component"),
+        F.col("label.company").alias("component"),
         F.col("size").cast("long").alias("size"),
     )
