@@ -63,12 +63,13 @@ def exact_percentiles(
     )
     aggs = []
     for name, p in probs.items():
-        pos = F.lit(1.0) + F.lit(float(p)) * (F.col("_n") - 1).cast("double")
-        below = F.floor(pos)
-        above = F.ceil(pos)
+        # 0-based position p(n - 1); ranks are 1-based, so the neighbours are floor + 1 and ceil + 1.
+        pos = F.lit(float(p)) * (F.col("_n") - 1).cast("double")
+        below = F.floor(pos) + 1
+        above = F.ceil(pos) + 1
         aggs.append(F.max(F.when((F.col("_lo") <= below) & (below <= F.col("_hi")), F.col("_v"))).alias(f"_{name}_a"))
         aggs.append(F.max(F.when((F.col("_lo") <= above) & (above <= F.col("_hi")), F.col("_v"))).alias(f"_{name}_b"))
-        aggs.append(F.max(pos - below).alias(f"_{name}_f"))
+        aggs.append(F.max(pos - F.floor(pos)).alias(f"_{name}_f"))
     picked = ranked.groupBy("_g").agg(F.max("_n").alias("_n"), *aggs)
     outs = [
         (F.col(f"_{n}_a") + (F.col(f"_{n}_b") - F.col(f"_{n}_a")) * F.col(f"_{n}_f")).alias(n)

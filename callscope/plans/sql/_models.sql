@@ -39,13 +39,13 @@ pivoted AS (
 ),
 sessions AS (
     SELECT call_id, agent_name, agent_company, caller_name, caller_company, started_at, ended_at,
-           ((epoch_us(ended_at) - epoch_us(started_at)) / 1000000.0)::DOUBLE AS duration_seconds,
+           (((epoch_us(ended_at) - epoch_us(started_at))::DECIMAL(20,0)) / 1000000)::DECIMAL(20,6) AS duration_seconds,
            CASE WHEN ended_at IS NULL THEN false
                 ELSE (epoch_us(ended_at) - epoch_us(started_at)) < 15000000 END AS is_hangup
     FROM pivoted
 ),
 clean AS (
     SELECT call_id, coalesce(caller_name, 'Unknown') AS caller_name, coalesce(caller_company, 'Unknown') AS caller_company,
-           coalesce(duration_seconds, 0) AS duration_seconds, coalesce(is_hangup, false) AS is_hangup
+           coalesce(duration_seconds, 0::DECIMAL(20,6)) AS duration_seconds, coalesce(is_hangup, false) AS is_hangup
     FROM sessions
 )

@@ -4,6 +4,6 @@ WITH per_call AS (
            max(CASE WHEN event_type = 'call_initiated' THEN company END) AS agent_company
     FROM staged WHERE call_id IS NOT NULL GROUP BY call_id)
 SELECT agent_company, count(*)::BIGINT AS answered_calls,
-       avg((epoch_us(an) - epoch_us(st)) / 1000000.0) AS avg_delay_seconds,
-       max((epoch_us(an) - epoch_us(st)) / 1000000.0)::DOUBLE AS max_delay_seconds
+       sum((((epoch_us(an) - epoch_us(st))::DECIMAL(20,0)) / 1000000)::DECIMAL(20,6))::DOUBLE / count(*) AS avg_delay_seconds,
+       max((((epoch_us(an) - epoch_us(st))::DECIMAL(20,0)) / 1000000)::DECIMAL(20,6))::DOUBLE AS max_delay_seconds
 FROM per_call WHERE an >= st GROUP BY agent_company
