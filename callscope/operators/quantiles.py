@@ -72,7 +72,7 @@ def exact_percentiles(
         aggs.append(F.max(pos - F.floor(pos)).alias(f"_{name}_f"))
     picked = ranked.groupBy("_g").agg(F.max("_n").alias("_n"), *aggs)
     outs = [
-        (F.col(f"_{n}_a") + (F.col(f"_{n}_b") - F.col(f"_{n}_a")) * F.col(f"_{n}_f")).alias(n)
+        (F.col(f"_{n}_a") * (1 - F.col(f"_{n}_f")) + F.col(f"_{n}_b") * F.col(f"_{n}_f")).alias(n)
         for n in probs
     ]
     return picked.select(
