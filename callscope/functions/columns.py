@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from callscope.schemas import DURATION_TYPE, HANGUP_THRESHOLD_SECONDS, UNKNOWN
 
 # Accepted event-time text: a date, 'T' or one space, a time with an optional
-# 1-6 digit fraction, then an optional 'Z' or +HH:MM / -HH:MM suffix.
+# 1-6 digit fraction, then an optional 'Z' or +HH:MM / -HH:MM suffix. Group 1
+# is the wall-clock part without the zone suffix.
 EVENT_TIME_PATTERN = (
-    r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)(?:Z|[+-]\d{2}:\d{2})?$"
+    r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)(?:Z|[+-]\d{2}:\d{2})?$"
 )
 
 
@@ -28,19 +29,17 @@ def parse_event_time(c: str | Column, strict: bool = False) -> Column:
 
     A zone suffix is dropped, not applied. Text that does not match the accepted
     shape, or names an impossible date or time, gives NULL; with ``strict`` it
-    raises instead, as a plain cast would.
+    raises instead, as a plain cast would. One regular-expression pass extracts
+    the wall-clock part (empty when the shape does not match); the cast checks
+    the calendar.
     """
     text = _col(c)
-    wall_clock = F.concat_ws(
-        " ",
-        F.regexp_extract(text, EVENT_TIME_PATTERN, 1),
-        F.regexp_extract(text, EVENT_TIME_PATTERN, 2),
-    )
+    wall_clock = F.regexp_extract(text, EVENT_TIME_PATTERN, 1)
     if strict:
         return F.when(text.isNull() | (text == ""), F.lit(None)).otherwise(
-            F.when(text.rlike(EVENT_TIME_PATTERN), wall_clock).otherwise(text).cast("timestamp_ntz")
+            F.when(wall_clock != "", wall_clock).otherwise(text).cast("timestamp_ntz")
         )
-    return F.when(text.rlike(EVENT_TIME_PATTERN), wall_clock.try_cast("timestamp_ntz"))
+    return F.nullif(wall_clock, F.lit("")).try_cast("timestamp_ntz")
 
 
 def seconds_between(start: str | Column, end: str | Column) -> Column:

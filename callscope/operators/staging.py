@@ -1,16 +1,15 @@
 """Staging model: type raw events, then keep one event per (call_id, timestamp).
 
-Dedup is an aggregate, not a window: each (call_id, timestamp) group keeps the
-minimum of a struct ordered by the tie-break columns with NULLs last. The
-aggregate is combined map-side before the shuffle, so a key holding many rows
-(for example a run of NULL keys) is reduced in every task and never lands
-whole on one reducer, and the result does not depend on input order or
-partitioning.
+Dedup numbers the rows of each key by the tie-break columns (NULLs last) and
+keeps the first. Spark plans ``row_number() ... = 1`` with a group limit on
+both sides of the shuffle, so every task first cuts each key down to one row:
+a key holding many rows (for example a run of NULL keys) never reaches one
+reducer whole, and the result does not depend on input order or partitioning.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callscope.functions import parse_event_time
@@ -49,17 +48,14 @@ def dedup_events(
 ) -> DataFrame:
     """One row per key (NULL equal to NULL); the first row by ``tiebreak`` wins.
 
-    Rows tied on every tie-break column are identical, so the choice is fixed.
-    ``rn`` is 1 on every output row, as the window-based model numbers it.
+    Every payload column takes part in the order, so rows still tied are
+    identical and the choice is fixed. ``rn`` is 1 on every output row.
     """
     payload = [c for c in typed.columns if c not in key]
     order_cols = list(tiebreak) + [c for c in payload if c not in tiebreak]
-    winner = (
-        typed.groupBy(*key)
-        .agg(F.min(nulls_last_key(order_cols)).alias("_winner"))
-    )
-    out = winner.select(*key, *[F.col(f"_winner.{c}").alias(c) for c in payload])
-    out = out.withColumn("rn", F.lit(1).cast("long"))
+    w = Window.partitionBy(*key).orderBy(*[F.col(c).asc_nulls_last() for c in order_cols])
+    first = typed.withColumn("rn", F.row_number().over(w)).where(F.col("rn") == 1)
+    out = first.withColumn("rn", F.col("rn").cast("long"))
     ordered = [c for c in STAGED_COLUMNS if c in out.columns]
     rest = [c for c in out.columns if c not in ordered]
     return out.select(*ordered, *rest)
