@@ -127,3 +127,19 @@ def test_company_totals_add_up_to_global(spark, sf01):
     k = clean.agg(F.count("call_id"), F.sum("duration_seconds")).first()
     assert tot[0] == k[0]
     assert float(tot[1]) == pytest.approx(float(k[1]))
+
+
+def test_distinct_sketch_is_exact_for_small_groups_and_close_for_large(spark):
+    from callscope.operators.sketches import approx_distinct
+
+    rows = []
+    for g, n in enumerate([1, 5, 37, 99, 150, 1000, 5000]):
+        rows += [(f"g{g}", f"co{i % 13}", f"name{i}") for i in range(n)] + [(f"g{g}", None, "name0")]
+    df = spark.createDataFrame(rows, "g string, c string, n string")
+    est = {r.g: r.d for r in approx_distinct(df, ["g"], ["c", "n"], "d").collect()}
+    for g, n in enumerate([1, 5, 37, 99, 150, 1000, 5000]):
+        exact = n + 1
+        if exact < 100:
+            assert est[f"g{g}"] == exact
+        else:
+            assert abs(est[f"g{g}"] - exact) <= 0.05 * exact
