@@ -51,6 +51,10 @@ def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store loadable and quarantined raw rows in the job database; return the quarantined ones."""
+    from callscope.plans.loading import quarantine_bad_events as split_and_store
+    from callscope.plans.storage import job_database
+
+    db = job_database(spark)
     raw = landed_events(spark, data_dir, keep=("source_file", "record_no"))
-    _, bad = quality.split_quarantine(raw)
-    return bad
+    return split_and_store(raw, f"`{db}`.`raw_loadable`", f"`{db}`.`raw_quarantine`").quarantined

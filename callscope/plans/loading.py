@@ -100,9 +100,16 @@ class DailyCopy:
     check: DataFrame
 
 
-def daily_copy_and_head(spark: SparkSession, csv_path: str, head_path: str, n: int = 5) -> DailyCopy:
-    """Read a call CSV, write its first ``n`` records (file order) as CSV, then re-read and check the count."""
+def daily_copy_and_head(
+    spark: SparkSession, csv_path: str, head_path: str, n: int = 5, copy_path: str | None = None
+) -> DailyCopy:
+    """Copy a call CSV, write its first ``n`` records (file order) as CSV, then re-read and check the count.
+
+    With ``copy_path`` the copy is also written there (header, no index).
+    """
     copied = read_event_csv_in_order(spark, csv_path)
+    if copy_path is not None:
+        write_csv(copied.orderBy("line_no").select(*RAW_COLUMNS), copy_path, single_file=True)
     head = head_rows(copied, ["line_no"], n, rank=None).select(*RAW_COLUMNS)
     write_csv(head, head_path, single_file=True)
     written = read_event_csv(spark, head_path)
@@ -114,3 +121,19 @@ def write_and_check_count(df: DataFrame, path: str, expected: int, label: str =
     write_csv(df, path, single_file=True)
     back = df.sparkSession.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
     return quality.check_row_count(back, expected, label)
+
+
+@dataclass
+class QuarantineResult:
+    loadable: DataFrame
+    quarantined: DataFrame
+
+
+def quarantine_bad_events(raw: DataFrame, loadable_table: str, quarantine_table: str) -> QuarantineResult:
+    """Split raw rows by the load tests and store both sides, so bad rows are kept with a reason.
+
+    Loadable rows go to the staging input table and quarantined rows (with the
+    first failing reason) to the quarantine table; together they are the input.
+    """
+    good, bad = quality.split_quarantine(raw)
+    return QuarantineResult(overwrite_table(good, loadable_table), overwrite_table(bad, quarantine_table))
