@@ -20,7 +20,7 @@ from callscope.schemas import SESSION_COLUMNS, STAGED_COLUMNS
 from callscope.sources.csv_files import read_event_csv
 from callscope.sources.landing import due_files, latest_loads, relative_path
 from callscope.sources.scratch import ensure_checkpoint_dir
-from callscope.sources.tables import overwrite_partitions, write_partitioned
+from callscope.sources.tables import overwrite_partitions, read_replaced, replace_partitions, write_partitioned
 
 PARTITION = "key_date"
 
@@ -142,7 +142,8 @@ def reload_changed_files(
     modification time differs (earlier or later). Due files' rows replace
     their ``source_file`` partitions in the raw table; then one log row per
     due file is appended, after the data, so a crash repeats work and loses
-    none. Unchanged files are not read. Returns the rows loaded.
+    none. Unchanged files are not read. Returns the rows loaded (the raw
+    table is read with ``read_replaced``).
     """
     ensure_checkpoint_dir(spark)
     manifest = spark.read.parquet(manifest_path)
@@ -150,15 +151,16 @@ def reload_changed_files(
     # File paths are listing metadata (one entry per due file), as any file source lists on the driver.
     paths = [r.path for r in due.select("path").collect()]
     if not paths:
-        return spark.read.parquet(raw_path) if _exists(spark, raw_path) else None
+        return read_replaced(spark, raw_path).where(F.lit(False)) if _exists(spark, raw_path) else None
     base = root.rstrip("/")
     rows = read_event_csv(spark, [f"{base}/{p}" for p in paths]).withColumn(
         "source_file", relative_path(F.col("_metadata.file_path"), root)
     )
-    overwrite_partitions(rows, raw_path, ["source_file"])
+    # A due file rewritten to a header only still replaces its old rows.
+    replace_partitions(rows.select(*rows.columns), raw_path, "source_file", paths)
     stamp = F.current_timestamp().cast("timestamp_ntz") if loaded_at is None else F.lit(loaded_at).cast("timestamp_ntz")
     due.select("path", "modified_at", stamp.alias("loaded_at")).write.mode("append").parquet(manifest_path)
-    return spark.read.parquet(raw_path).where(F.col("source_file").isin(paths))
+    return read_replaced(spark, raw_path).where(F.col("source_file").isin(paths))
 
 
 def latest_manifest(spark: SparkSession, manifest_path: str) -> DataFrame:

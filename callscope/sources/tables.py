@@ -64,3 +64,34 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
         .partitionBy(*partition_by)
         .parquet(path)
     )
+
+
+MARKER = "_marker"
+
+
+def replace_partitions(df: DataFrame, path: str, partition_col: str, partitions: Sequence[str]) -> None:
+    """Replace exactly ``partitions`` with the rows of ``df``, even those that become empty.
+
+    A dynamic overwrite only replaces partitions that receive rows, so each
+    named partition also gets one marker row (``_marker`` true, other columns
+    NULL). Read such tables with ``read_replaced``, which drops the markers.
+    """
+    from pyspark.sql import functions as F
+
+    spark = df.sparkSession
+    names = spark.createDataFrame([(p,) for p in partitions], f"`{partition_col}` string")
+    markers = names.select(
+        *[
+            F.col(partition_col) if c == partition_col else F.lit(None).cast(df.schema[c].dataType).alias(c)
+            for c in df.columns
+        ]
+    ).withColumn(MARKER, F.lit(True))
+    rows = df.withColumn(MARKER, F.lit(False)).unionByName(markers)
+    overwrite_partitions(rows, path, [partition_col])
+
+
+def read_replaced(spark: SparkSession, path: str) -> DataFrame:
+    """A table written with ``replace_partitions``, without its marker rows."""
+    from pyspark.sql import functions as F
+
+    return spark.read.parquet(path).where(~F.col(MARKER)).drop(MARKER)
