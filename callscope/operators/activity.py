@@ -18,6 +18,7 @@ from callscope.functions import (
     safe_ratio,
     seconds_between,
 )
+from callscope.sources.scratch import ensure_checkpoint_dir
 from callscope.schemas import CALL_ANSWERED, CALL_ENDED, CALL_INITIATED, INFORMATION_PROVIDED
 
 DAY_SECONDS = 86_400
@@ -179,8 +180,13 @@ def open_calls(sessions: DataFrame) -> DataFrame:
     """Started calls that never ended, with seconds open at the end of the data.
 
     The end of the data is one scalar (the latest start or end of any call),
-    planned as a scalar subquery, so no rows travel to the driver.
+    planned as a scalar subquery, so no rows travel to the driver. The calls
+    are checkpointed first so the scalar and the rows share one computation.
     """
+    ensure_checkpoint_dir(sessions.sparkSession)
+    sessions = sessions.select(
+        "call_id", "agent_name", "caller_name", "caller_company", "started_at", "ended_at"
+    ).checkpoint(eager=True)
     as_of = sessions.agg(F.max(F.greatest("started_at", "ended_at"))).scalar()
     return sessions.where(
         F.col("call_id").isNotNull() & F.col("started_at").isNotNull() & F.col("ended_at").isNull()

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from callscope.functions import coerce_boolean, coerce_numeric, fill_unknown, safe_ratio
 from callscope.operators.ordering import head_rows, sort_report, with_positions
 from callscope.schemas import REPORT_COLUMNS
+from callscope.sources.scratch import ensure_checkpoint_dir
 
 
 def clean_calls(sessions: DataFrame) -> DataFrame:
@@ -107,9 +108,11 @@ def positioned_report(report: DataFrame, measure: str, *tiebreak: str) -> DataFr
 
 def top_companies_by_volume(calls: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` caller companies with most calls, with their share of all non-NULL calls."""
+    ensure_checkpoint_dir(calls.sparkSession)
     keyed = calls.where(F.col("call_id").isNotNull())
-    per_company = keyed.groupBy("caller_company").agg(F.count(F.lit(1)).alias("calls"))
-    total = keyed.agg(F.count(F.lit(1))).scalar()
+    # One row per company, stored once: the top-n and the total both read it.
+    per_company = keyed.groupBy("caller_company").agg(F.count(F.lit(1)).alias("calls")).checkpoint(eager=True)
+    total = per_company.agg(F.sum("calls")).scalar()
     top = head_rows(per_company, [F.col("calls").desc(), F.col("caller_company").asc()], n, rank="rank")
     return top.select(
         F.col("rank").cast("int").alias("rank"),

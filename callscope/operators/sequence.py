@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from callscope.sources.scratch import ensure_checkpoint_dir
+
 DEFAULT_BUCKET_SECONDS = 3_600
 
 
@@ -36,7 +38,13 @@ def sequence_in_groups(
     first row) and the internal slice columns ``_g`` and ``_b``. ``ts`` must
     not be NULL and (``ts``, ``tie``) must be unique within a group.
     """
-    rows = df.withColumn("_g", F.struct(*group)).withColumn("_b", time_bucket(ts, bucket_seconds))
+    ensure_checkpoint_dir(df.sparkSession)
+    # Stored once: the per-slice windows and the per-slice summary both read it.
+    rows = (
+        df.withColumn("_g", F.struct(*group))
+        .withColumn("_b", time_bucket(ts, bucket_seconds))
+        .checkpoint(eager=True)
+    )
     slice_w = Window.partitionBy("_g", "_b").orderBy(ts, tie)
     local = (
         rows.withColumn("_local", F.row_number().over(slice_w))
@@ -81,7 +89,7 @@ def runs_in_groups(
     ``run_pos`` (1-based). The latest run start is found inside each slice and
     carried across slices through one row per slice, like the positions.
     """
-    flagged = sequenced.withColumn("_start", starts_run)
+    flagged = sequenced.withColumn("_start", starts_run).checkpoint(eager=True)
     start_mark = F.when(F.col("_start"), F.struct(F.col("seq").alias("seq"), F.col(tie).alias("tie")))
     slice_w = (
         Window.partitionBy("_g", "_b").orderBy(ts, tie).rowsBetween(Window.unboundedPreceding, 0)

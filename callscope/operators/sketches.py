@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from callscope.sources.scratch import ensure_checkpoint_dir
+
 
 def approx_distinct(
     df: DataFrame, group: list[str], key: list[str], name: str, lg_config_k: int = 14
@@ -24,8 +26,10 @@ def frequent_items(df: DataFrame, key: list[str], min_share: float, name: str =
     """Keys holding more than ``min_share`` of all rows, with their counts.
 
     Counts come from a combinable aggregate, so they are exact (never above
-    the truth); the total is a scalar subquery, so nothing is collected.
+    the truth). The counts are checkpointed once; the total is their sum,
+    planned as a scalar subquery, so nothing is collected.
     """
-    total = df.agg(F.count(F.lit(1))).scalar()
-    counts = df.groupBy(*key).agg(F.count(F.lit(1)).alias(name))
+    ensure_checkpoint_dir(df.sparkSession)
+    counts = df.groupBy(*key).agg(F.count(F.lit(1)).alias(name)).checkpoint(eager=True)
+    total = counts.agg(F.sum(name)).scalar()
     return counts.where(F.col(name) > total * F.lit(min_share))
