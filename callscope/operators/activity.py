@@ -19,6 +19,7 @@ from callscope.functions import (
     seconds_between,
 )
 from callscope.sources.scratch import ensure_checkpoint_dir
+from callscope.operators.sequence import time_bucket
 from callscope.schemas import CALL_ANSWERED, CALL_ENDED, CALL_INITIATED, INFORMATION_PROVIDED
 
 DAY_SECONDS = 86_400
@@ -200,14 +201,16 @@ def open_calls(sessions: DataFrame) -> DataFrame:
     )
 
 
-def peak_concurrent_calls(sessions: DataFrame) -> DataFrame:
+def peak_concurrent_calls(sessions: DataFrame, slice_seconds: int = 60) -> DataFrame:
     """Per agent company and date, the most of its calls in progress at one instant.
 
     A call is in progress on [started_at, ended_at) and is cut into one piece
     per date it touches. Each piece adds +1 at its start and -1 at its end
     (ends sort before starts at the same instant); the running sum's maximum
-    is the peak. The sweep runs per (company, date), bounding every partition
-    by one day of one company.
+    is the peak. The sweep runs per (company, date, ``slice_seconds`` slice);
+    one row per slice (its net change and its highest local running sum)
+    carries the level across slices, so even the busiest company-day is spread
+    over many tasks.
     """
     calls = sessions.where(
         F.col("call_id").isNotNull()
@@ -238,15 +241,25 @@ def peak_concurrent_calls(sessions: DataFrame) -> DataFrame:
                 F.struct(F.col("piece_end").alias("at"), F.lit(-1).alias("delta")),
             )
         ).alias("e"),
-    ).select("agent_company", "call_date", "e.at", "e.delta")
-    w = (
-        Window.partitionBy("agent_company", "call_date")
+    ).select("agent_company", "call_date", "e.at", "e.delta", time_bucket("e.at", slice_seconds).alias("slice"))
+    in_slice = (
+        Window.partitionBy("agent_company", "call_date", "slice")
         .orderBy("at", "delta")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    running = deltas.withColumn("in_progress", F.sum("delta").over(w))
-    return running.groupBy("agent_company", "call_date").agg(
-        F.max("in_progress").cast("long").alias("peak_calls")
+    slices = (
+        deltas.withColumn("level", F.sum("delta").over(in_slice))
+        .groupBy("agent_company", "call_date", "slice")
+        .agg(F.sum("delta").alias("net"), F.max("level").alias("high"))
+    )
+    before = (
+        Window.partitionBy("agent_company", "call_date")
+        .orderBy("slice")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    carried = slices.withColumn("offset", F.coalesce(F.sum("net").over(before), F.lit(0)))
+    return carried.groupBy("agent_company", "call_date").agg(
+        F.max(F.col("offset") + F.col("high")).cast("long").alias("peak_calls")
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from callscope.sources.scratch import ensure_checkpoint_dir
 
 
-def company_components(sessions: DataFrame, max_rounds: int = 100) -> DataFrame:
+def company_components(sessions: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     """One row per linked node: role, company, component (smallest company) and component size.
 
     Labels are whole nodes ordered by (company, role), so two components whose
@@ -60,6 +60,8 @@ def company_components(sessions: DataFrame, max_rounds: int = 100) -> DataFrame:
         labels = updated.select("node", "label")
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"company components did not converge in {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(
         F.col("node.role").alias("role"),
