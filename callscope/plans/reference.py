@@ -23,12 +23,17 @@ def available() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if not p.stem.startswith("_"))
 
 
+def with_models(body: str) -> str:
+    """Prefix a SQL body with the shared model definitions (merging a leading WITH)."""
+    body = body.strip()
+    if body.upper().startswith("WITH "):
+        return f"WITH {_models()},\n{body[5:]}"
+    return f"WITH {_models()}\n{body}"
+
+
 def reference_sql(name: str) -> str | None:
     """The complete reference SQL for query ``name``, or None when there is none."""
     path = SQL_DIR / f"{name}.sql"
     if not path.exists():
         return None
-    body = path.read_text().strip()
-    if body.upper().startswith("WITH "):
-        return f"WITH {_models()},\n{body[5:]}"
-    return f"WITH {_models()}\n{body}"
+    return with_models(path.read_text())

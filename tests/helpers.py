@@ -18,13 +18,15 @@ def norm(v):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, datetime.date):
         return v.isoformat()
+    if isinstance(v, tuple):
+        return tuple(norm(x) for x in v)
     if hasattr(v, "item"):
         return v.item()
     return v
 
 
 def _sort_key(row):
-    return tuple((x is None, round(x, 3) if isinstance(x, float) else str(x)) for x in row)
+    return tuple((x is None, f"{x:.6g}" if isinstance(x, float) else str(x)) for x in row)
 
 
 def same_rows(a, b, rel=1e-9):
