@@ -124,3 +124,30 @@ def test_reload_changed_files_replaces_rewritten_file(spark, scratch):
                                      "path string, modified_at timestamp_ntz")
     assert incremental.reload_changed_files(spark, zone, listing3, manifest, raw).count() == 0
     assert sorted(r.call_id for r in tables.read_replaced(spark, raw).collect()) == ["c3", "c4"]
+
+
+def test_mart_build_is_rerunnable_and_can_stop_on_failed_tests(spark, scratch):
+    zone = f"{scratch}/zone"
+    write(f"{zone}/d1/a.csv", HEADER +
+          "2026-03-02T10:00:00Z,c1,Agent,call_initiated,hi,AgentCo\n"
+          "2026-03-02T10:00:05Z,c1,Bob,call_answered,hey,BobCo\n"
+          "2026-03-02T10:01:00Z,c1,Bob,call_ended,bye,BobCo\n")
+    # A re-sent copy of the same file must not change the facts.
+    write(f"{zone}/resend/d1/a_r.csv", HEADER +
+          "2026-03-02T10:00:00Z,c1,Agent,call_initiated,hi,AgentCo\n"
+          "2026-03-02T10:00:05Z,c1,Bob,call_answered,hey,BobCo\n"
+          "2026-03-02T10:01:00Z,c1,Bob,call_ended,bye,BobCo\n")
+    tables.ensure_database(spark, "t_marts", f"{scratch}/db")
+    first = loading.build_call_marts(spark, zone, "t_marts")
+    calls1 = sorted(tuple(r) for r in first.fct_calls.collect())
+    events1 = sorted(tuple(r) for r in first.fct_events.collect())
+    assert first.load.files == 2 and first.load.rows == 6
+    assert len(calls1) == 1 and len(events1) == 3
+    assert first.tests.where("not passed").count() == 0
+    second = loading.build_call_marts(spark, zone, "t_marts")
+    assert sorted(tuple(r) for r in second.fct_calls.collect()) == calls1
+    assert sorted(tuple(r) for r in second.fct_events.collect()) == events1
+    write(f"{zone}/d2/b.csv", HEADER + "2026-03-03T09:00:00Z,,Agent,call_initiated,hi,AgentCo\n")
+    with pytest.raises(loading.DataTestFailure):
+        loading.build_call_marts(spark, zone, "t_marts", stop_on_test_failure=True)
+    assert sorted(tuple(r) for r in spark.table("t_marts.fct_calls").collect()) == calls1
