@@ -1,11 +1,15 @@
 """Incremental maintenance of stored staging and call-fact tables.
 
 Staged events and call facts are stored as Parquet partitioned by the call
-date written in the call key (``key_date``). All events of a call share it,
-so a batch of new events touches only its calls' partitions: those are merged
-or recomputed and replaced with a dynamic partition overwrite, and every
-other partition stays as stored. Merged results are checkpointed before the
-overwrite, because a job must not overwrite files it is still reading.
+date written in the call key (``key_date``) and a hash bucket of the key
+(``key_bucket``). All events of a call share both, so a batch of new events
+touches only its calls' (date, bucket) partitions: those are merged or
+recomputed and replaced with a dynamic partition overwrite, and every other
+partition stays as stored. A late event therefore rewrites one bucket of one
+date, not the whole date. Size ``buckets`` so a partition holds about a
+gigabyte, and keep it fixed for the table's lifetime. Merged results are
+checkpointed before the overwrite, because a job must not overwrite files it
+is still reading.
 """
 
 from __future__ import annotations
@@ -23,10 +27,22 @@ from callscope.sources.scratch import ensure_checkpoint_dir
 from callscope.sources.tables import overwrite_partitions, read_replaced, replace_partitions, write_partitioned
 
 PARTITION = "key_date"
+BUCKET = "key_bucket"
+PARTITION_COLS = [PARTITION, BUCKET]
+DEFAULT_BUCKETS = 8
 
 
-def _with_partition(df: DataFrame) -> DataFrame:
-    return df.withColumn(PARTITION, call_key_date("call_id"))
+def with_partition(df: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Add the storage partition columns derived from ``call_id``."""
+    return df.withColumn(PARTITION, call_key_date("call_id")).withColumn(
+        BUCKET, F.pmod(F.xxhash64("call_id"), F.lit(buckets)).cast("int")
+    )
+
+
+def in_partitions(parts: list[tuple]):
+    """A predicate on the partition columns only, so the scan prunes to ``parts``."""
+    keys = [f"{d}/{b}" for d, b in parts]
+    return F.concat_ws("/", F.col(PARTITION), F.col(BUCKET).cast("string")).isin(keys)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -37,22 +53,24 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def write_staged(staged: DataFrame, path: str) -> None:
-    """Store staged events partitioned by key date, replacing the table."""
-    write_partitioned(_with_partition(staged.select(*STAGED_COLUMNS)), path, [PARTITION])
+def write_staged(staged: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
+    """Store staged events partitioned by key date and key bucket, replacing the table."""
+    write_partitioned(with_partition(staged.select(*STAGED_COLUMNS), buckets), path, PARTITION_COLS)
 
 
-def write_calls(calls: DataFrame, path: str) -> None:
-    """Store call facts partitioned by key date, replacing the table."""
-    write_partitioned(_with_partition(calls.select(*SESSION_COLUMNS)), path, [PARTITION])
+def write_calls(calls: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
+    """Store call facts partitioned by key date and key bucket, replacing the table."""
+    write_partitioned(with_partition(calls.select(*SESSION_COLUMNS), buckets), path, PARTITION_COLS)
 
 
-def touched_partitions(batch: DataFrame) -> list[str]:
-    """The key-date partitions a batch touches (partition names only, one per date)."""
-    return [r[0] for r in _with_partition(batch).select(PARTITION).distinct().collect()]
+def touched_partitions(batch: DataFrame, buckets: int = DEFAULT_BUCKETS) -> list[tuple]:
+    """The (key date, key bucket) partitions a batch touches: partition names only."""
+    return [tuple(r) for r in with_partition(batch, buckets).select(*PARTITION_COLS).distinct().collect()]
 
 
-def merge_staged_events(spark: SparkSession, batch_raw: DataFrame, staged_path: str) -> list[str]:
+def merge_staged_events(
+    spark: SparkSession, batch_raw: DataFrame, staged_path: str, buckets: int = DEFAULT_BUCKETS
+) -> list[tuple]:
     """Merge raw landing rows into the stored staging table, one row per event key.
 
     For a key held by both sides the first row by the dedup order wins,
@@ -61,37 +79,41 @@ def merge_staged_events(spark: SparkSession, batch_raw: DataFrame, staged_path:
     """
     ensure_checkpoint_dir(spark)
     batch = stage_events(batch_raw)
-    parts = touched_partitions(batch)
+    parts = touched_partitions(batch, buckets)
     if not parts:
         return parts
     if _exists(spark, staged_path):
-        stored = spark.read.parquet(staged_path).where(F.col(PARTITION).isin(parts)).select(*STAGED_COLUMNS)
+        stored = spark.read.parquet(staged_path).where(in_partitions(parts)).select(*STAGED_COLUMNS)
         combined = stored.drop("rn").unionByName(batch.drop("rn"))
     else:
         combined = batch.drop("rn")
-    merged = _with_partition(dedup_events(combined)).checkpoint(eager=True)
-    overwrite_partitions(merged, staged_path, [PARTITION])
+    merged = with_partition(dedup_events(combined), buckets).checkpoint(eager=True)
+    overwrite_partitions(merged, staged_path, PARTITION_COLS)
     return parts
 
 
-def refresh_calls(spark: SparkSession, staged_path: str, calls_path: str, parts: list[str]) -> None:
+def refresh_calls(
+    spark: SparkSession, staged_path: str, calls_path: str, parts: list[tuple], buckets: int = DEFAULT_BUCKETS
+) -> None:
     """Recompute the call facts of the given partitions from all their staged events and replace them."""
     if not parts:
         return
     ensure_checkpoint_dir(spark)
-    staged = spark.read.parquet(staged_path).where(F.col(PARTITION).isin(parts)).select(*STAGED_COLUMNS)
-    calls = _with_partition(call_sessions(staged)).checkpoint(eager=True)
-    overwrite_partitions(calls, calls_path, [PARTITION])
+    staged = spark.read.parquet(staged_path).where(in_partitions(parts)).select(*STAGED_COLUMNS)
+    calls = with_partition(call_sessions(staged), buckets).checkpoint(eager=True)
+    overwrite_partitions(calls, calls_path, PARTITION_COLS)
 
 
-def upsert_call_facts(spark: SparkSession, batch_raw: DataFrame, staged_path: str, calls_path: str) -> list[str]:
+def upsert_call_facts(
+    spark: SparkSession, batch_raw: DataFrame, staged_path: str, calls_path: str, buckets: int = DEFAULT_BUCKETS
+) -> list[tuple]:
     """Merge new raw rows into staging, then update or insert the calls they touch.
 
     Every call with an event in the batch is recomputed from all of its staged
     events, old and new; calls in untouched partitions keep their stored rows.
     """
-    parts = merge_staged_events(spark, batch_raw, staged_path)
-    refresh_calls(spark, staged_path, calls_path, parts)
+    parts = merge_staged_events(spark, batch_raw, staged_path, buckets)
+    refresh_calls(spark, staged_path, calls_path, parts, buckets)
     return parts
 
 
@@ -110,7 +132,13 @@ def replace_call_days(batch: DataFrame, path: str) -> None:
 
 
 def backfill_date_range(
-    spark: SparkSession, raw: DataFrame, start: str, end: str, staged_path: str, calls_path: str
+    spark: SparkSession,
+    raw: DataFrame,
+    start: str,
+    end: str,
+    staged_path: str,
+    calls_path: str,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Rebuild staged events and calls for key dates ``start``..``end`` (yyyyMMdd) only.
 
@@ -121,10 +149,10 @@ def backfill_date_range(
     ensure_checkpoint_dir(spark)
     key_date = call_key_date("call_id")
     in_range = raw.where((key_date >= start) & (key_date <= end) & (key_date != "other"))
-    staged = _with_partition(stage_events(in_range)).checkpoint(eager=True)
-    overwrite_partitions(staged, staged_path, [PARTITION])
-    calls = _with_partition(call_sessions(staged.select(*STAGED_COLUMNS))).checkpoint(eager=True)
-    overwrite_partitions(calls, calls_path, [PARTITION])
+    staged = with_partition(stage_events(in_range), buckets).checkpoint(eager=True)
+    overwrite_partitions(staged, staged_path, PARTITION_COLS)
+    calls = with_partition(call_sessions(staged.select(*STAGED_COLUMNS)), buckets).checkpoint(eager=True)
+    overwrite_partitions(calls, calls_path, PARTITION_COLS)
     return calls.select(*SESSION_COLUMNS)
 
 
@@ -157,7 +185,7 @@ def reload_changed_files(
         "source_file", relative_path(F.col("_metadata.file_path"), root)
     )
     # A due file rewritten to a header only still replaces its old rows.
-    replace_partitions(rows.select(*rows.columns), raw_path, "source_file", paths)
+    replace_partitions(rows, raw_path, ["source_file"], [(p,) for p in paths])
     stamp = F.current_timestamp().cast("timestamp_ntz") if loaded_at is None else F.lit(loaded_at).cast("timestamp_ntz")
     due.select("path", "modified_at", stamp.alias("loaded_at")).write.mode("append").parquet(manifest_path)
     return read_replaced(spark, raw_path).where(F.col("source_file").isin(paths))

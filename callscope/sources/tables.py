@@ -69,25 +69,27 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
 MARKER = "_marker"
 
 
-def replace_partitions(df: DataFrame, path: str, partition_col: str, partitions: Sequence[str]) -> None:
-    """Replace exactly ``partitions`` with the rows of ``df``, even those that become empty.
+def replace_partitions(
+    df: DataFrame, path: str, partition_cols: Sequence[str], partitions: Sequence[tuple]
+) -> None:
+    """Replace exactly ``partitions`` (tuples of partition values) with the rows of ``df``.
 
     A dynamic overwrite only replaces partitions that receive rows, so each
     named partition also gets one marker row (``_marker`` true, other columns
-    NULL). Read such tables with ``read_replaced``, which drops the markers.
+    NULL); partitions that became empty are replaced too. Read such tables
+    with ``read_replaced``, which drops the markers.
     """
     from pyspark.sql import functions as F
 
     spark = df.sparkSession
-    names = spark.createDataFrame([(p,) for p in partitions], f"`{partition_col}` string")
+    cols = list(partition_cols)
+    ddl = ", ".join(f"`{c}` {df.schema[c].dataType.simpleString()}" for c in cols)
+    names = spark.createDataFrame([tuple(p) for p in partitions], ddl)
     markers = names.select(
-        *[
-            F.col(partition_col) if c == partition_col else F.lit(None).cast(df.schema[c].dataType).alias(c)
-            for c in df.columns
-        ]
+        *[F.col(c) if c in cols else F.lit(None).cast(df.schema[c].dataType).alias(c) for c in df.columns]
     ).withColumn(MARKER, F.lit(True))
     rows = df.withColumn(MARKER, F.lit(False)).unionByName(markers)
-    overwrite_partitions(rows, path, [partition_col])
+    overwrite_partitions(rows, path, cols)
 
 
 def read_replaced(spark: SparkSession, path: str) -> DataFrame:
