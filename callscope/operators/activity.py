@@ -282,3 +282,31 @@ def late_events(typed_rows: DataFrame, listing: DataFrame, late_after_seconds: i
         F.count_if(F.col("lag") > late_after_seconds).alias("late_events"),
         F.floor(F.max("lag")).cast("long").alias("max_lag_seconds"),
     )
+
+
+def calls_by_landing_file(raw_rows: DataFrame) -> DataFrame:
+    """Per landing file: its records and the calls it touches, opens, completes or only updates.
+
+    ``raw_rows`` holds loaded ``source_file``, ``call_id`` and ``event_type``.
+    A file opens a call when it holds a ``call_initiated`` record of the call
+    and completes it when it holds a ``call_ended`` record; any other call with
+    records in the file is only updated by it (late answers and transcripts,
+    partial re-sends). This sizes what re-delivering or dropping a file would
+    change. Records without a call key are counted apart. Rows are reduced per
+    (file, call) before the per-file totals, so one file holding a large share
+    of the rows is spread over its calls.
+    """
+    per_call = raw_rows.groupBy("source_file", "call_id").agg(
+        F.count(F.lit(1)).alias("_records"),
+        (F.count_if(F.col("event_type") == CALL_INITIATED) > 0).alias("_opens"),
+        (F.count_if(F.col("event_type") == CALL_ENDED) > 0).alias("_ends"),
+    )
+    keyed = F.col("call_id").isNotNull()
+    return per_call.groupBy("source_file").agg(
+        F.sum("_records").cast("long").alias("records"),
+        F.count("call_id").alias("calls"),
+        F.count_if(keyed & F.col("_opens")).alias("opened"),
+        F.count_if(keyed & F.col("_ends")).alias("completed"),
+        F.count_if(keyed & ~F.col("_opens") & ~F.col("_ends")).alias("updated_only"),
+        F.coalesce(F.sum(F.when(~keyed, F.col("_records"))), F.lit(0)).cast("long").alias("keyless_records"),
+    )

@@ -1,10 +1,13 @@
-"""Key and name hygiene: spellings that split one call or one company."""
+"""Key, name and text hygiene: spellings that split one call or one company, and
+transcript sizes that point to truncated or oversized text."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from callscope.functions import fill_unknown, safe_ratio
+
 
 def _variants(df: DataFrame, raw: str, norm_name: str, count_name: str) -> DataFrame:
     """Normalised values with at least two raw spellings; spellings reduced map-side first."""
@@ -27,3 +30,42 @@ def company_name_variants(events: DataFrame) -> DataFrame:
     """Company names written several ways (case, outer spaces), with spellings and row counts."""
     named = events.where(F.col("company").isNotNull() & (F.trim(F.col("company")) != ""))
     return _variants(named, "company", "norm_company", "spellings").select("norm_company", "spellings", "rows")
+
+
+def transcript_lengths_by_company(events: DataFrame) -> DataFrame:
+    """Transcript size per speaker company: events, calls, characters, largest event and call.
+
+    ``events`` holds staged ``call_id``, ``company`` and ``transcript``.
+    Characters are Unicode code points; a missing transcript counts 0 and a
+    missing company is reported as 'Unknown'. Per-call figures leave out
+    events without a call key. Sizes are summed per (company, call) first and
+    then per company, so a company with a large share of the calls is
+    reduced map-side.
+    """
+    chars = F.coalesce(F.length("transcript"), F.lit(0))
+    per_call = events.groupBy(fill_unknown("company").alias("company"), "call_id").agg(
+        F.count(F.lit(1)).alias("_events"),
+        F.count("transcript").alias("_with_text"),
+        F.sum(chars).alias("_chars"),
+        F.max(chars).alias("_max_event"),
+    )
+    call_chars = F.when(F.col("call_id").isNotNull(), F.col("_chars"))
+    totals = per_call.groupBy("company").agg(
+        F.sum("_events").cast("long").alias("events"),
+        F.sum("_with_text").cast("long").alias("transcript_events"),
+        F.sum("_chars").cast("long").alias("transcript_chars"),
+        F.max("_max_event").cast("long").alias("max_event_chars"),
+        F.count("call_id").alias("calls"),
+        F.max(call_chars).cast("long").alias("max_call_chars"),
+        F.sum(call_chars).alias("_keyed_chars"),
+    )
+    return totals.select(
+        "company",
+        "events",
+        "transcript_events",
+        "transcript_chars",
+        "max_event_chars",
+        "calls",
+        "max_call_chars",
+        safe_ratio("_keyed_chars", "calls").alias("avg_call_chars"),
+    )

@@ -8,9 +8,10 @@ from callscope.operators import activity, callers
 from callscope.operators.components import company_components
 from callscope.operators.hygiene import company_name_variants as name_variants
 from callscope.operators.hygiene import split_call_keys as key_variants
+from callscope.operators.hygiene import transcript_lengths_by_company as transcript_sizes
 from callscope.operators.staging import conflicting_duplicates as payload_conflicts
 from callscope.plans.models import sessions, staged_events, typed_events
-from callscope.sources.catalog import call_events, csv_event_rows, load
+from callscope.sources.catalog import call_events, csv_event_rows, landed_events, load
 
 
 def daily_call_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,3 +92,11 @@ def split_call_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def company_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return name_variants(csv_event_rows(call_events(spark, data_dir)))
+
+
+def calls_by_landing_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.calls_by_landing_file(landed_events(spark, data_dir, keep=("source_file",)))
+
+
+def transcript_lengths_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
+    return transcript_sizes(staged_events(spark, data_dir))
