@@ -8,6 +8,7 @@ from callscope.functions.columns import (
     duration_seconds,
     fill_unknown,
     hangup_flag,
+    hangup_rate,
     hour_start,
     parse_event_time,
     safe_ratio,
@@ -16,5 +17,5 @@ from callscope.functions.columns import (
 
 __all__ = [
     "blank_to_null", "call_key_date", "coerce_boolean", "coerce_numeric", "duration_seconds", "fill_unknown",
-    "hangup_flag", "hour_start", "parse_event_time", "safe_ratio", "seconds_between",
+    "hangup_flag", "hangup_rate", "hour_start", "parse_event_time", "safe_ratio", "seconds_between",
 ]

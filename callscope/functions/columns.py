@@ -87,6 +87,11 @@ def safe_ratio(numerator: str | Column, denominator: str | Column) -> Column:
     return F.try_divide(_col(numerator).cast("double"), _col(denominator).cast("double"))
 
 
+def hangup_rate(hangups: str | Column = "hangups", total_calls: str | Column = "total_calls") -> Column:
+    """Share of calls that were hang-ups, unrounded; NULL when there are no calls."""
+    return safe_ratio(hangups, total_calls)
+
+
 def hour_start(ts: str | Column) -> Column:
     """A zone-less timestamp truncated to its clock hour, independent of the session time zone."""
     t = _col(ts)

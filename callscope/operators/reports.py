@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callscope.functions import coerce_boolean, coerce_numeric, fill_unknown, safe_ratio
+from callscope.functions import coerce_boolean, coerce_numeric, fill_unknown, hangup_rate
 from callscope.operators.ordering import head_rows, sort_report, with_positions
 from callscope.schemas import REPORT_COLUMNS
 from callscope.sources.scratch import ensure_checkpoint_dir
@@ -68,7 +68,7 @@ def hangups_by_company(calls: DataFrame) -> DataFrame:
     report = calls.groupBy("caller_company").agg(
         F.count_if(F.col("is_hangup")).alias("hangups"),
         F.count("call_id").alias("total_calls"),
-    ).withColumn("hangup_rate", safe_ratio("hangups", "total_calls"))
+    ).withColumn("hangup_rate", hangup_rate("hangups", "total_calls"))
     return sort_report(report, "hangups", "caller_company")
 
 

@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from callscope.functions import (
-    blank_to_null, call_key_date, coerce_boolean, coerce_numeric, fill_unknown, safe_ratio,
+    blank_to_null, call_key_date, coerce_boolean, coerce_numeric, fill_unknown, hangup_rate, safe_ratio,
 )
 from callscope.operators import reports
 from callscope.plans.reporting import build_dashboard
@@ -19,12 +19,14 @@ def test_scalar_helpers(spark):
     rows = df.select(
         blank_to_null("s").alias("s"), coerce_numeric("n").alias("n"), coerce_boolean("b").alias("b"),
         fill_unknown("name").alias("name"), safe_ratio("a", "z").alias("r"), call_key_date("cid").alias("k"),
+        hangup_rate("a", "z").alias("rate"),
     ).collect()
     assert [r.s for r in rows] == [None, " ", "x"]
     assert [r.n for r in rows] == [Decimal("12.5"), Decimal("0"), Decimal("0")]
     assert [r.b for r in rows] == [False, True, False]
     assert [r.name for r in rows] == ["Unknown", "Ann", ""]
     assert [r.r for r in rows] == [None, 0.25, 0.0]
+    assert [r.rate for r in rows] == [None, 0.25, 0.0]
     assert [r.k for r in rows] == ["20260309", "other", "other"]
 
 
