@@ -20,7 +20,7 @@ from callscope.functions import (
 )
 from callscope.sources.scratch import ensure_checkpoint_dir
 from callscope.operators.sequence import time_bucket
-from callscope.schemas import CALL_ANSWERED, CALL_ENDED, CALL_INITIATED, INFORMATION_PROVIDED
+from callscope.schemas import CALL_ANSWERED, CALL_ENDED, CALL_INITIATED, INFORMATION_PROVIDED, RAW_COLUMNS
 
 DAY_SECONDS = 86_400
 
@@ -310,3 +310,50 @@ def calls_by_landing_file(raw_rows: DataFrame) -> DataFrame:
         F.count_if(keyed & ~F.col("_opens") & ~F.col("_ends")).alias("updated_only"),
         F.coalesce(F.sum(F.when(~keyed, F.col("_records"))), F.lit(0)).cast("long").alias("keyless_records"),
     )
+
+
+def redelivered_files(raw_rows: DataFrame) -> DataFrame:
+    """Per landing file: how many of its records other files also hold, and which file it copies.
+
+    ``raw_rows`` holds the six loaded text columns, ``record_no`` and
+    ``source_file``. Two records are the same delivery when all six fields
+    (NULL equal to NULL) and ``record_no`` agree. Each record's first holder
+    is the smallest file path holding it. ``copy_of`` is the earlier holder
+    that the file shares most records with (ties: smaller path), and
+    ``full_copy`` says every record of the file is in that one file, as for
+    a re-sent file.
+
+    No file pairs are formed: first holders come from one combinable
+    aggregate per record, joined back on the record, and counts are taken per
+    (file, first holder). A record copied into very many files is one hot
+    join key with a single row on the aggregated side, which adaptive skew
+    handling splits.
+    """
+    identity = [*RAW_COLUMNS, "record_no"]
+    rows = raw_rows.select(*identity, "source_file").alias("r")
+    firsts = (
+        raw_rows.groupBy(*identity)
+        .agg(F.min("source_file").alias("first_file"), F.count(F.lit(1)).alias("holders"))
+        .alias("f")
+    )
+    held = rows.join(firsts, [F.col(f"r.{c}").eqNullSafe(F.col(f"f.{c}")) for c in identity]).select(
+        F.col("r.source_file").alias("source_file"), "f.first_file", "f.holders"
+    )
+    per_first = held.groupBy("source_file", "first_file").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(F.col("holders") > 1).alias("_shared")
+    )
+    earlier = F.col("first_file") != F.col("source_file")
+    per_file = per_first.groupBy("source_file").agg(
+        F.sum("_n").cast("long").alias("records"),
+        F.sum("_shared").cast("long").alias("shared_records"),
+        F.min(F.when(earlier, F.struct((-F.col("_n")).alias("neg_n"), F.col("first_file").alias("file")))).alias("_best"),
+    )
+    copied = F.coalesce(-F.col("_best.neg_n"), F.lit(0)).cast("long")
+    return per_file.select(
+        "source_file",
+        "records",
+        "shared_records",
+        F.col("_best.file").alias("copy_of"),
+        copied.alias("copied_records"),
+        (copied == F.col("records")).alias("full_copy"),
+    )

@@ -100,3 +100,7 @@ def calls_by_landing_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transcript_lengths_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
     return transcript_sizes(staged_events(spark, data_dir))
+
+
+def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.redelivered_files(landed_events(spark, data_dir, keep=("record_no", "source_file")))
