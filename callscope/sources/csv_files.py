@@ -45,8 +45,13 @@ def read_event_csv_in_order(
 ) -> DataFrame:
     """Rows of one CSV file with ``line_no``, the record's 1-based position in the file.
 
-    Positions follow the file: block start, then the scan's increasing row id,
-    numbered per file (a quoted line break stays inside its record).
+    A scan task reads each split of the file (one split per block start, the
+    whole file when ``multi_line``) front to back, so a split's rows get
+    consecutive row ids. A record's position is therefore the number of
+    records in earlier splits of its file plus its place in its own split.
+    Only the per-split table (one row per split) is ordered by a window; the
+    records themselves are never gathered into one task, however large the
+    file. A quoted line break stays inside its record.
     """
     rows = read_event_csv(spark, path, schema, multi_line).select(
         *schema.fieldNames(),
@@ -54,10 +59,23 @@ def read_event_csv_in_order(
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_row"),
     )
-    w = Window.partitionBy("_file").orderBy("_block", "_row")
-    return rows.select(*schema.fieldNames(), F.row_number().over(w).cast("long").alias("line_no")).orderBy(
-        "line_no"
+    splits = rows.groupBy("_file", "_block").agg(
+        F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n")
     )
+    earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = splits.select(
+        "_file",
+        "_block",
+        "_first",
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
+    )
+    # The split table has one row per scan split; the planner broadcasts it when
+    # its measured size allows and joins on the split key otherwise.
+    numbered = rows.join(starts, ["_file", "_block"]).select(
+        *schema.fieldNames(),
+        (F.col("_before") + F.col("_row") - F.col("_first") + 1).cast("long").alias("line_no"),
+    )
+    return numbered.orderBy("line_no")
 
 
 def read_landing_zone(

@@ -151,3 +151,16 @@ def test_mart_build_is_rerunnable_and_can_stop_on_failed_tests(spark, scratch):
     with pytest.raises(loading.DataTestFailure):
         loading.build_call_marts(spark, zone, "t_marts", stop_on_test_failure=True)
     assert sorted(tuple(r) for r in spark.table("t_marts.fct_calls").collect()) == calls1
+
+
+def test_line_numbers_across_many_splits(spark, scratch):
+    lines = "".join(f"2024-01-01 00:00:00,c{i:05d},n,e,text {i},co\n" for i in range(1, 3001))
+    write(f"{scratch}/big.csv", HEADER + lines)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        df = csv_files.read_event_csv_in_order(spark, f"{scratch}/big.csv", multi_line=False)
+        rows = df.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert [(r.call_id, r.line_no) for r in rows] == [(f"c{i:05d}", i) for i in range(1, 3001)]
