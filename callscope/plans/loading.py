@@ -105,11 +105,14 @@ def daily_copy_and_head(
 ) -> DailyCopy:
     """Copy a call CSV, write its first ``n`` records (file order) as CSV, then re-read and check the count.
 
-    With ``copy_path`` the copy is also written there (header, no index).
+    With ``copy_path`` the copy is also written there (header, no index) as
+    part files in record order: the global sort range-partitions the records,
+    so part files read in name order give the source order without routing the
+    whole file through one task. Only the head, bounded by ``n``, is one file.
     """
     copied = read_event_csv_in_order(spark, csv_path)
     if copy_path is not None:
-        write_csv(copied.orderBy("line_no").select(*RAW_COLUMNS), copy_path, single_file=True)
+        write_csv(copied.orderBy("line_no").select(*RAW_COLUMNS), copy_path)
     head = head_rows(copied, ["line_no"], n, rank=None).select(*RAW_COLUMNS)
     write_csv(head, head_path, single_file=True)
     written = read_event_csv(spark, head_path)

@@ -164,3 +164,27 @@ def test_line_numbers_across_many_splits(spark, scratch):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert [(r.call_id, r.line_no) for r in rows] == [(f"c{i:05d}", i) for i in range(1, 3001)]
+
+
+def test_daily_copy_keeps_record_order_across_part_files(spark, scratch):
+    import csv
+
+    lines = "".join(f"2024-01-01 00:00:{i % 60:02d},c{i:04d},n,e,\"line {i}\nmore\",co\n" for i in range(1, 401))
+    write(f"{scratch}/day.csv", HEADER + lines)
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        result = loading.daily_copy_and_head(
+            spark, f"{scratch}/day.csv", f"{scratch}/head", n=5, copy_path=f"{scratch}/copy"
+        )
+    finally:
+        spark.conf.set(key, before)
+    parts = sorted(f for f in os.listdir(f"{scratch}/copy") if f.endswith(".csv"))
+    assert len(parts) > 1
+    copied = []
+    for name in parts:
+        with open(f"{scratch}/copy/{name}", newline="") as fh:
+            copied.extend(r["call_id"] for r in csv.DictReader(fh))
+    assert copied == [f"c{i:04d}" for i in range(1, 401)]
+    assert [r.call_id for r in result.head.collect()] == [f"c{i:04d}" for i in range(1, 6)]
