@@ -120,8 +120,8 @@ def daily_copy_and_head(
 
 
 def write_and_check_count(df: DataFrame, path: str, expected: int, label: str = "head_it") -> DataFrame:
-    """Write ``df`` as CSV, read it back and check it holds ``expected`` rows."""
-    write_csv(df, path, single_file=True)
+    """Write ``df`` as CSV part files, read the folder back and check it holds ``expected`` rows."""
+    write_csv(df, path)
     back = df.sparkSession.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
     return quality.check_row_count(back, expected, label)
 
