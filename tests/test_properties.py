@@ -143,3 +143,34 @@ def test_distinct_sketch_is_exact_for_small_groups_and_close_for_large(spark):
             assert est[f"g{g}"] == exact
         else:
             assert abs(est[f"g{g}"] - exact) <= 0.05 * exact
+
+
+def test_approx_percentiles_stay_within_rank_error(spark):
+    from callscope.operators.quantiles import approx_percentiles
+
+    rng = random.Random(7)
+    rows = [("hot", float(rng.randint(1, 900))) for _ in range(6000)]
+    rows += [("cold", float(v)) for v in (5, 5, 9, 300)] + [("cold", None), ("one", 42.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    probs = {"p50": 0.5, "p90": 0.9}
+    got = {r.g: r for r in approx_percentiles(df, ["g"], "v", probs, accuracy=1000).collect()}
+    for g in ("hot", "cold", "one"):
+        vals = sorted(v for k, v in rows if k == g and v is not None)
+        assert got[g].calls == len(vals)
+        for name, p in probs.items():
+            rank = sum(1 for v in vals if v <= got[g][name])
+            assert got[g][name] in vals
+            assert abs(rank - p * len(vals)) <= len(vals) / 1000 + 1
+
+
+def test_frequent_items_equal_brute_force_with_a_hot_key(spark):
+    from collections import Counter
+
+    from callscope.operators.sketches import frequent_items
+
+    keys = ["hot"] * 400 + [f"k{i % 50}" for i in range(780)] + [None] * 20
+    df = spark.createDataFrame([(k,) for k in keys], "caller string")
+    got = {r.caller: r.calls for r in frequent_items(df, ["caller"], 0.015).collect()}
+    want = {k: n for k, n in Counter(keys).items() if n > 0.015 * len(keys)}
+    assert got == want
+    assert got["hot"] == 400 and got[None] == 20
