@@ -1,6 +1,6 @@
 """Ordering operators: sort a report, number its rows, take the first rows.
 
-``with_positions`` numbers rows 1..N in a total order without sending them
+``numbered`` numbers rows 1..N in a total order without sending them
 through one task: rows are range-partitioned by the order, numbered inside
 each range, and shifted by the row counts of the ranges before them. The
 ranged rows are checkpointed first so the counts and the numbering see the
@@ -24,11 +24,8 @@ def sort_report(report: DataFrame, measure: str, *tiebreak: str) -> DataFrame:
     return report.orderBy(F.col(measure).desc(), *[F.col(c).asc() for c in tiebreak])
 
 
-def with_positions(df: DataFrame, order: list[str | Column], name: str = "position") -> DataFrame:
-    """Add a 1-based, gap-free position following ``order``, which must be a total order.
-
-    The result is returned sorted by position.
-    """
+def numbered(df: DataFrame, order: list[str | Column], name: str = "position") -> DataFrame:
+    """Add a 1-based, gap-free position following ``order``, which must be a total order; rows come in any order."""
     ensure_checkpoint_dir(df.sparkSession)
     order_cols = _cols(order)
     ranged = (
@@ -50,11 +47,14 @@ def with_positions(df: DataFrame, order: list[str | Column], name: str = "positi
             F.lit(0),
         ).alias("_offset"),
     )
-    numbered = local.join(F.broadcast(offsets), "_part").withColumn(
-        name, (F.col("_offset") + F.col("_local")).cast("long")
+    return local.join(F.broadcast(offsets), "_part").select(
+        (F.col("_offset") + F.col("_local")).cast("long").alias(name), *df.columns
     )
-    cols = [name] + [c for c in df.columns]
-    return numbered.select(*cols).orderBy(name)
+
+
+def with_positions(df: DataFrame, order: list[str | Column], name: str = "position") -> DataFrame:
+    """The rows of ``numbered``, sorted by position."""
+    return numbered(df, order, name).orderBy(name)
 
 
 def head_rows(df: DataFrame, order: list[str | Column], n: int = 5, rank: str | None = "rank") -> DataFrame:
