@@ -1,0 +1,37 @@
+"""Connected components of a graph given as a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from callscope.sources.scratch import ensure_checkpoint_dir
+
+
+def _directed(links: DataFrame) -> DataFrame:
+    return links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """The component of each node in ``links`` (longs ``a`` and ``b``): ``node`` and its smallest reachable ``component``.
+
+    Every round ties a node's larger, then its smaller neighbours to the smallest one, until every node hangs on the
+    smallest node of its component. The rounds grow with the logarithm of the graph's diameter. Each is checkpointed.
+    """
+    ensure_checkpoint_dir(links.sparkSession)
+    links = _directed(links).checkpoint()
+    state = None
+    while True:
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
+        links = _directed(both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")))
+        least = links.groupBy("a").agg(F.min("b").alias("least"))
+        tied = links.join(least, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        links = _directed(tied.unionByName(least.withColumnRenamed("least", "b"))).checkpoint()
+        now = links.agg(F.count("a"), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if now == state:
+            break
+        state = now
+    hung = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    roots = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    return hung.unionByName(roots)
