@@ -23,8 +23,10 @@ BLOCK = 128
 SHARE_PACKED = 0.9
 #: A chunk is closed at the first document end after so many ids.
 CHUNK_IDS = 65_536
-#: Words whose ids a task remembers; when full, it starts anew.
-REMEMBERED_WORDS = 600_000
+#: Words whose ids a task remembers from its latest texts, and as many from those before.
+REMEMBERED_WORDS = 400_000
+#: Words encoded as one text; longer texts take the tokenizer more time for each word.
+WORDS_AT_ONCE = 200
 
 CHUNK_SCHEMA = (
     "part int, chunk int, first_id long, n_ids long, doc_ids array<long>, doc_lengths array<long>, "
@@ -98,18 +100,19 @@ class _WordEncoder:
         self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
         self.opens[[i for token, i in vocabulary.items() if "Ġ" in token]] = True  # how a space is written
         self.words: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
 
     def whole(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: list[str]) -> None:
         """Remember the ids of " word" for each, found by encoding them as one text."""
-        for i in range(0, len(words), 20_000):
-            some = words[i : i + 20_000]
-            ids = np.array(self.tokenizer.encode(" " + " ".join(some), add_special_tokens=False).ids, "<u4")
+        groups = [words[i : i + WORDS_AT_ONCE] for i in range(0, len(words), WORDS_AT_ONCE)]
+        if groups:
+            ids = np.concatenate(self.whole([" " + " ".join(g) for g in groups])).astype("<u4")
             starts = np.flatnonzero(self.opens[ids])
             ends, data = np.append(starts[1:], len(ids)), ids.tobytes()
-            self.words.update((w, data[4 * a : 4 * b]) for w, a, b in zip(some, starts.tolist(), ends.tolist(), strict=True))
+            self.words.update((w, data[4 * a : 4 * b]) for w, a, b in zip(words, starts.tolist(), ends.tolist(), strict=True))
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text."""
@@ -131,8 +134,10 @@ class _WordEncoder:
         coded = flat.filter(pa.array(later)).dictionary_encode()
         words = coded.dictionary.to_pylist()
         if len(self.words) > REMEMBERED_WORDS:
-            self.words.clear()
-        self._learn([w for w in words if w not in self.words])
+            self.words, self.earlier = {}, self.words
+        new = [w for w in words if w not in self.words]
+        self.words.update((w, self.earlier[w]) for w in new if w in self.earlier)
+        self._learn([w for w in new if w not in self.earlier])
         parts = [self.words[w] for w in words]
         lengths = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
         offsets, data = np.cumsum(lengths) - lengths, np.frombuffer(b"".join(parts), "<u4")
