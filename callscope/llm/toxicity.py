@@ -50,7 +50,7 @@ def _features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     first, last = word_spans(data, offsets, _BETWEEN)
     values = byte_values(data)
     hashes = span_hashes(values, first, last + 1)
-    numbers = np.zeros((len(first), 1 + len(BEGINNINGS)), np.int64)
+    numbers = np.zeros((len(first), 1 + len(BEGINNINGS)), np.int32)
     numbers[:, 0] = 1 + hashes % np.uint64(BUCKETS - 1)
     for i, n in enumerate(BEGINNINGS, 1):
         longer = last + 1 - first > n
@@ -59,7 +59,7 @@ def _features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     bounds = np.searchsorted(first, offsets)
     pad = max(WIDTHS)
     text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    rows = np.zeros((len(first) + pad * (len(bounds) - 1), numbers.shape[1]), np.int64)
+    rows = np.zeros((len(first) + pad * (len(bounds) - 1), numbers.shape[1]), np.int32)
     rows[np.arange(len(first)) + pad * text] = numbers
     counts = np.zeros((len(_LANGUAGES), len(bounds) - 1), np.int64)
     for k, known in enumerate(_LANGUAGES):
@@ -153,8 +153,10 @@ def train(texts: pa.Array, toxic: np.ndarray, calibrates: np.ndarray, epochs: in
     if len(set(toxic[fitted].tolist())) < 2:
         return model
     model.vectors[:, 0] = _evidence([rows[i] for i in fitted], toxic[fitted])
-    known = np.unique(np.concatenate([rows[i].ravel() for i in fitted]))
-    model.vectors[known, 1:] = rng.normal(0, 0.05, (len(known), SIZE - 1))
+    known = np.zeros(BUCKETS, bool)
+    for i in fitted:
+        known[rows[i]] = True
+    model.vectors[known, 1:] = rng.normal(0, 0.05, (known.sum(), SIZE - 1))
     model.vectors[0] = 0
     for filter_ in model.filters:
         filter_[:, 0] = np.abs(filter_[:, 0]) + 0.2
