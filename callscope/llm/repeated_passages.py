@@ -15,6 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callscope.llm.word_hashes import byte_values, span_hashes, text_slices, word_spans
+from callscope.sources.scratch import ensure_checkpoint_dir
+
+#: A passage with more than this share of all repeats is joined in ``SPLITS`` parts.
+HOT_SHARE = 0.001
+SPLITS = 64
 
 
 def _sentences(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -99,16 +104,24 @@ def without_repeated_passages(
     Null and empty texts, and those with fewer sentences or words, are never changed. Rows without a key come first and
     are treated as one document, as are rows that share a key: each keeps what the other has at the same place.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     spans = texts.mapInArrow(_runs(sentences, words), "span long, key long, first int, stop int")
     repeated = (
         spans.groupBy("span")
         .agg(F.count("first").alias("n"), F.min(F.struct("key", "first")).alias("original"))
         .where("n > 1")
-        .select("span", "original")
+        .checkpoint()
     )
+    # At most 1 / HOT_SHARE spans can have such a share of all rows; they are spread over several tasks.
+    total = repeated.agg(F.sum("n")).first()[0] or 0
+    hot = F.col("n") > total * HOT_SHARE
+    spread = F.when(F.col("hot"), F.pmod(F.xxhash64("key", "first"), F.lit(SPLITS))).otherwise(0).cast("int")
+    split = F.explode(F.when(hot, F.sequence(F.lit(0), F.lit(SPLITS - 1))).otherwise(F.array(F.lit(0))))
+    placed = spans.join(F.broadcast(repeated.where(hot).select("span", F.lit(True).alias("hot"))), "span", "left")
     later = (
-        spans.join(repeated, "span")
+        placed.withColumn("split", spread)
+        .join(repeated.select("span", "original", split.alias("split")), ["span", "split"])
         .where(~F.struct("key", "first").eqNullSafe(F.col("original")))
         .groupBy("key")
         .agg(
