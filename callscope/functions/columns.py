@@ -11,7 +11,7 @@ from callscope.schemas import DURATION_TYPE, HANGUP_THRESHOLD_SECONDS, UNKNOWN
 # 1-6 digit fraction, then an optional 'Z' or +HH:MM / -HH:MM suffix. Group 1
 # is the wall-clock part without the zone suffix.
 EVENT_TIME_PATTERN = (
-    r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)(?:Z|[+-]\d{2}:\d{2})?$"
+    r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)(?:Z|[+-]\d{2}:\d{2})?\z"
 )
 
 

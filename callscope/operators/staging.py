@@ -52,7 +52,7 @@ def dedup_events(
     identical and the choice is fixed. ``rn`` is 1 on every output row.
     """
     payload = [c for c in typed.columns if c not in key]
-    order_cols = list(tiebreak) + [c for c in payload if c not in tiebreak]
+    order_cols = [c for c in tiebreak if c in payload] + [c for c in payload if c not in tiebreak]
     w = Window.partitionBy(*key).orderBy(*[F.col(c).asc_nulls_last() for c in order_cols])
     first = typed.withColumn("rn", F.row_number().over(w)).where(F.col("rn") == 1)
     out = first.withColumn("rn", F.col("rn").cast("long"))

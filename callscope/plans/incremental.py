@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from callscope.functions import call_key_date
 from callscope.operators.sessions import call_sessions
@@ -46,11 +47,19 @@ def in_partitions(parts: list[tuple]):
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+    """Whether the folder holds anything; a table that cannot be read is an error, not a missing table."""
+    inside = spark._jvm.org.apache.hadoop.fs.Path(path, "*")
+    found = inside.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(inside)
+    return found is not None and len(found) > 0
+
+
+def read_keyed(spark: SparkSession, path: str) -> DataFrame:
+    """A stored table with its partition dates as text, as they were written; Spark would take them for numbers."""
+    schema = T.StructType([
+        T.StructField(f.name, T.StringType() if f.name == PARTITION else f.dataType)
+        for f in spark.read.parquet(path).schema
+    ])
+    return spark.read.schema(schema).parquet(path)
 
 
 def write_staged(staged: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
@@ -83,7 +92,7 @@ def merge_staged_events(
     if not parts:
         return parts
     if _exists(spark, staged_path):
-        stored = spark.read.parquet(staged_path).where(in_partitions(parts)).select(*STAGED_COLUMNS)
+        stored = read_keyed(spark, staged_path).where(in_partitions(parts)).select(*STAGED_COLUMNS)
         combined = stored.drop("rn").unionByName(batch.drop("rn"))
     else:
         combined = batch.drop("rn")
@@ -99,7 +108,7 @@ def refresh_calls(
     if not parts:
         return
     ensure_checkpoint_dir(spark)
-    staged = spark.read.parquet(staged_path).where(in_partitions(parts)).select(*STAGED_COLUMNS)
+    staged = read_keyed(spark, staged_path).where(in_partitions(parts)).select(*STAGED_COLUMNS)
     calls = with_partition(call_sessions(staged), buckets).checkpoint(eager=True)
     overwrite_partitions(calls, calls_path, PARTITION_COLS)
 

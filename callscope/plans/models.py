@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from callscope.operators.reports import clean_calls
 from callscope.operators.sessions import call_sessions
-from callscope.operators.staging import enforce_schema, stage_events
+from callscope.operators.staging import dedup_events, enforce_schema, stage_events
 from callscope.sources.catalog import csv_event_rows, call_events, landed_events
 
 
@@ -30,8 +30,11 @@ def staged_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per call: the session model."""
-    return call_sessions(staged_events(spark, data_dir))
+    """One row per call: the session model.
+
+    Transcripts are left unread: events that differ in nothing else give the same call.
+    """
+    return call_sessions(dedup_events(enforce_schema(raw_table(spark, data_dir)).drop("transcript")))
 
 
 def cleaned_calls(spark: SparkSession, data_dir: str) -> DataFrame:

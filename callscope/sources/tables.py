@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def ensure_database(spark: SparkSession, database: str, location: str) -> None:
@@ -24,9 +25,16 @@ def table_exists(spark: SparkSession, name: str) -> bool:
 
 
 def overwrite_table(df: DataFrame, name: str) -> DataFrame:
-    """Replace the table's content with ``df`` in one overwrite; return the stored table."""
-    df.write.mode("overwrite").format("parquet").saveAsTable(name)
-    return df.sparkSession.table(name)
+    """Replace the table's content with ``df``; return the stored table.
+
+    The new content is written beside the table and takes its name when complete, so a failed write changes nothing.
+    """
+    spark = df.sparkSession
+    beside = f"{name[:-1]}__new`" if name.endswith("`") else f"{name}__new"
+    df.write.mode("overwrite").format("parquet").saveAsTable(beside)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"ALTER TABLE {beside} RENAME TO {name}")
+    return spark.table(name)
 
 
 def append_table(df: DataFrame, name: str) -> DataFrame:
@@ -51,15 +59,20 @@ def publish_view(spark: SparkSession, name: str, select_sql: str) -> DataFrame:
     return spark.table(name)
 
 
+def _few_files(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Bring the rows of a partition together, so each gets few files; large ones stay split over several tasks."""
+    return df.hint("rebalance", *[F.col(c) for c in partition_by])
+
+
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], mode: str = "overwrite") -> None:
     """Write a Parquet table partitioned by ``partition_by`` (a full replace by default)."""
-    df.write.mode(mode).partitionBy(*partition_by).parquet(path)
+    _few_files(df, partition_by).write.mode(mode).partitionBy(*partition_by).parquet(path)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace only the partitions present in ``df``; all other partitions stay as stored."""
     (
-        df.write.mode("overwrite")
+        _few_files(df, partition_by).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
@@ -79,8 +92,6 @@ def replace_partitions(
     NULL); partitions that became empty are replaced too. Read such tables
     with ``read_replaced``, which drops the markers.
     """
-    from pyspark.sql import functions as F
-
     spark = df.sparkSession
     cols = list(partition_cols)
     ddl = ", ".join(f"`{c}` {df.schema[c].dataType.simpleString()}" for c in cols)
@@ -94,6 +105,4 @@ def replace_partitions(
 
 def read_replaced(spark: SparkSession, path: str) -> DataFrame:
     """A table written with ``replace_partitions``, without its marker rows."""
-    from pyspark.sql import functions as F
-
     return spark.read.parquet(path).where(~F.col(MARKER)).drop(MARKER)
