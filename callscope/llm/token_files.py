@@ -114,6 +114,11 @@ class _WordEncoder:
             ends, data = np.append(starts[1:], len(ids)), ids.tobytes()
             self.words.update((w, data[4 * a : 4 * b]) for w, a, b in zip(words, starts.tolist(), ends.tolist(), strict=True))
 
+    def rest(self) -> None:
+        """Give memory back between tasks; the latest words stay for the next one."""
+        self.earlier = {}
+        pa.default_memory_pool().release_unused()
+
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text."""
         out: list[np.ndarray] = [np.empty(0, np.uint32)] * len(texts)
@@ -132,7 +137,7 @@ class _WordEncoder:
         later = np.ones(len(flat), bool)
         later[first] = False
         coded = flat.filter(pa.array(later)).dictionary_encode()
-        words = coded.dictionary.to_pylist()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()  # much faster than to_pylist
         if len(self.words) > REMEMBERED_WORDS:
             self.words, self.earlier = {}, self.words
         new = [w for w in words if w not in self.words]
@@ -199,6 +204,7 @@ def _encode_chunks(tokenizer_file: str, end_id: int, schema: pa.Schema):
                         waiting = 0
         if docs:
             yield close()
+        encoder.rest()
 
     return run
 
