@@ -9,11 +9,11 @@ reducer whole, and the result does not depend on input order or partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callscope.functions import parse_event_time
-from callscope.schemas import DEDUP_TIEBREAK, EVENT_KEY, EVENT_TEXT_COLUMNS, STAGED_COLUMNS
+from callscope.schemas import DEDUP_TIEBREAK, EVENT_KEY, STAGED_COLUMNS
 
 
 def enforce_schema(raw: DataFrame, strict: bool = False) -> DataFrame:
@@ -32,15 +32,6 @@ def enforce_schema(raw: DataFrame, strict: bool = False) -> DataFrame:
     )
 
 
-def nulls_last_key(columns: tuple[str, ...] | list[str]) -> Column:
-    """A struct whose natural order sorts each column ascending, binary, NULL last."""
-    parts: list[Column] = []
-    for c in columns:
-        parts.append(F.col(c).isNull().alias(f"_{c}_missing"))
-        parts.append(F.col(c).alias(c))
-    return F.struct(*parts)
-
-
 def dedup_events(
     typed: DataFrame,
     key: tuple[str, ...] = EVENT_KEY,
@@ -80,7 +71,3 @@ def conflicting_duplicates(typed: DataFrame) -> DataFrame:
         .where(F.col("variants") >= 2)
         .select("call_id", "timestamp", "rows", "variants")
     )
-
-
-def text_columns() -> tuple[str, ...]:
-    return EVENT_TEXT_COLUMNS

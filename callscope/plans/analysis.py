@@ -10,7 +10,7 @@ from callscope.operators.hygiene import company_name_variants as name_variants
 from callscope.operators.hygiene import split_call_keys as key_variants
 from callscope.operators.hygiene import transcript_lengths_by_company as transcript_sizes
 from callscope.operators.staging import conflicting_duplicates as payload_conflicts
-from callscope.plans.models import sessions, staged_events, typed_events
+from callscope.plans.models import sessions, staged_events, staged_steps, typed_events
 from callscope.sources.catalog import call_events, csv_event_rows, landed_events, load
 
 
@@ -31,15 +31,15 @@ def rolling_hangup_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def call_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.call_funnel(staged_events(spark, data_dir))
+    return activity.call_funnel(staged_steps(spark, data_dir))
 
 
 def answer_delay_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.answer_delay_by_company(staged_events(spark, data_dir))
+    return activity.answer_delay_by_company(staged_steps(spark, data_dir))
 
 
 def event_order_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.event_order_violations(staged_events(spark, data_dir))
+    return activity.event_order_violations(staged_steps(spark, data_dir))
 
 
 def open_calls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from callscope.operators import quality
 from callscope.operators.marts import fct_calls as call_fact
 from callscope.operators.marts import fct_events as event_fact
-from callscope.plans.models import raw_table, sessions, staged_events
+from callscope.plans.models import raw_table, sessions, staged_events, staged_steps
 from callscope.operators.sessions import call_sessions
 from callscope.sources.catalog import call_events, landed_events, load
 from callscope.sources.scratch import ensure_checkpoint_dir
@@ -43,11 +43,12 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 22 data tests. Staging is stored once (a checkpoint in the shared folder) and every
-    rule over staging, the event fact and the call fact reads that copy instead of deduplicating again."""
+    rule over staging, the event fact and the call fact reads that copy instead of deduplicating again.
+    No rule reads transcripts, and without them the event fact is staging itself."""
     ensure_checkpoint_dir(spark)
     raw = raw_table(spark, data_dir)
-    staged = staged_events(spark, data_dir).checkpoint(eager=True)
-    return quality.data_test_report(raw, staged, event_fact(staged), call_fact(call_sessions(staged)))
+    staged = staged_steps(spark, data_dir).checkpoint(eager=True)
+    return quality.data_test_report(raw, staged, staged, call_fact(call_sessions(staged)))
 
 
 def quarantine_bad_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,23 +14,27 @@ is still reading.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from callscope.functions import call_key_date
 from callscope.operators.sessions import call_sessions
-from callscope.operators.staging import dedup_events, stage_events
-from callscope.schemas import SESSION_COLUMNS, STAGED_COLUMNS
+from callscope.operators.staging import dedup_events, enforce_schema, stage_events
+from callscope.schemas import RAW_COLUMNS, SESSION_COLUMNS, STAGED_COLUMNS
 from callscope.sources.csv_files import read_event_csv
-from callscope.sources.landing import due_files, latest_loads, relative_path
+from callscope.sources.landing import due_files, relative_path
 from callscope.sources.scratch import ensure_checkpoint_dir
-from callscope.sources.tables import overwrite_partitions, read_replaced, replace_partitions, write_partitioned
+from callscope.sources.tables import overwrite_partitions, replace_stored, write_partitioned
 
 PARTITION = "key_date"
 BUCKET = "key_bucket"
 PARTITION_COLS = [PARTITION, BUCKET]
 DEFAULT_BUCKETS = 8
+FILE_BUCKET = "file_bucket"
+FILE_BUCKETS = 64
 
 
 def with_partition(df: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
@@ -47,8 +51,8 @@ def in_partitions(parts: list[tuple]):
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether the folder holds anything; a table that cannot be read is an error, not a missing table."""
-    inside = spark._jvm.org.apache.hadoop.fs.Path(path, "*")
+    """Whether the folder holds any partition; a table that cannot be read is an error, not a missing table."""
+    inside = spark._jvm.org.apache.hadoop.fs.Path(path, "*=*")
     found = inside.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(inside)
     return found is not None and len(found) > 0
 
@@ -88,7 +92,7 @@ def merge_staged_events(
     """
     ensure_checkpoint_dir(spark)
     batch = stage_events(batch_raw)
-    parts = touched_partitions(batch, buckets)
+    parts = touched_partitions(enforce_schema(batch_raw), buckets)
     if not parts:
         return parts
     if _exists(spark, staged_path):
@@ -140,6 +144,15 @@ def replace_call_days(batch: DataFrame, path: str) -> None:
     overwrite_partitions(batch.withColumn("call_date", F.to_date("started_at")), path, ["call_date"])
 
 
+def _replace_dates(rows: DataFrame, path: str, start: str, end: str) -> None:
+    """Replace everything stored for key dates ``start``..``end`` with ``rows``."""
+    if _exists(rows.sparkSession, path):
+        stored = read_keyed(rows.sparkSession, path).where(F.col(PARTITION).between(start, end))
+        replace_stored(rows, path, PARTITION_COLS, stored)
+    else:
+        write_partitioned(rows, path, PARTITION_COLS)
+
+
 def backfill_date_range(
     spark: SparkSession,
     raw: DataFrame,
@@ -152,19 +165,29 @@ def backfill_date_range(
     """Rebuild staged events and calls for key dates ``start``..``end`` (yyyyMMdd) only.
 
     Only events whose call key carries a date in range are read and staged;
-    their partitions are replaced in both stored tables and all other dates
-    are untouched. Returns the rebuilt calls.
+    all partitions of the range are replaced in both stored tables, so calls
+    that left the raw data go, and all other dates are untouched. Returns the
+    rebuilt calls.
     """
     ensure_checkpoint_dir(spark)
     key_date = call_key_date("call_id")
     in_range = raw.where((key_date >= start) & (key_date <= end) & (key_date != "other"))
     staged = with_partition(stage_events(in_range), buckets).checkpoint(eager=True)
-    overwrite_partitions(staged, staged_path, PARTITION_COLS)
+    _replace_dates(staged, staged_path, start, end)
     calls = with_partition(call_sessions(staged.select(*STAGED_COLUMNS)), buckets).checkpoint(eager=True)
-    overwrite_partitions(calls, calls_path, PARTITION_COLS)
+    _replace_dates(calls, calls_path, start, end)
     return calls.select(*SESSION_COLUMNS)
 
 
+def _file_bucket(path_col, buckets: int):
+    return F.pmod(F.xxhash64(path_col), F.lit(buckets)).cast("int")
+
+
+def _literal_path(path: str) -> str:
+    """A path that the reader takes as it is, though it may hold characters that stand for patterns."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def reload_changed_files(
     spark: SparkSession,
     root: str,
@@ -172,33 +195,40 @@ def reload_changed_files(
     manifest_path: str,
     raw_path: str,
     loaded_at=None,
+    buckets: int = FILE_BUCKETS,
 ) -> DataFrame:
     """Reload new or changed ``.csv`` files of a zone, judged against the load log.
 
     A listed file is due when the log has no row for it or its latest logged
     modification time differs (earlier or later). Due files' rows replace
-    their ``source_file`` partitions in the raw table; then one log row per
-    due file is appended, after the data, so a crash repeats work and loses
-    none. Unchanged files are not read. Returns the rows loaded (the raw
-    table is read with ``read_replaced``).
+    their old ones in the raw table, which is partitioned by a hash bucket of
+    the file path; keep ``buckets`` fixed for the table's lifetime. Then one
+    log row per due file is appended, after the data, so a crash repeats work
+    and loses none. Unchanged files are not read. Returns the rows loaded.
     """
     ensure_checkpoint_dir(spark)
-    manifest = spark.read.parquet(manifest_path)
-    due = due_files(listing, manifest).checkpoint(eager=True)
-    # File paths are listing metadata (one entry per due file), as any file source lists on the driver.
-    paths = [r.path for r in due.select("path").collect()]
+    due = due_files(listing, spark.read.parquet(manifest_path)).withColumn(
+        FILE_BUCKET, _file_bucket(F.col("path"), buckets)
+    ).checkpoint(eager=True)
+    # The reader keeps the paths of its files on the driver in any case; all else is joined.
+    base = _literal_path(root.rstrip("/"))
+    paths = [f"{base}/{_literal_path(r.path)}" for r in due.select("path").toLocalIterator()]
+    columns = T.StructType([T.StructField(c, T.StringType()) for c in (*RAW_COLUMNS, "source_file")])
     if not paths:
-        return read_replaced(spark, raw_path).where(F.lit(False)) if _exists(spark, raw_path) else None
-    base = root.rstrip("/")
-    rows = read_event_csv(spark, [f"{base}/{p}" for p in paths]).withColumn(
-        "source_file", relative_path(F.col("_metadata.file_path"), root)
+        return spark.createDataFrame([], columns)
+    source = relative_path(F.col("_metadata.file_path"), root)
+    rows = read_event_csv(spark, paths).withColumn("source_file", source).withColumn(
+        FILE_BUCKET, _file_bucket(F.col("source_file"), buckets)
     )
-    # A due file rewritten to a header only still replaces its old rows.
-    replace_partitions(rows, raw_path, ["source_file"], [(p,) for p in paths])
+    due_paths = due.select(F.col("path").alias("source_file"))
+    if _exists(spark, raw_path):
+        touched = [r[0] for r in due.select(FILE_BUCKET).distinct().collect()]
+        stored = spark.read.parquet(raw_path).where(F.col(FILE_BUCKET).isin(touched))
+        merged = rows.unionByName(stored.join(due_paths, "source_file", "left_anti")).checkpoint(eager=True)
+        replace_stored(merged, raw_path, [FILE_BUCKET], stored)
+    else:
+        write_partitioned(rows, raw_path, [FILE_BUCKET])
     stamp = F.current_timestamp().cast("timestamp_ntz") if loaded_at is None else F.lit(loaded_at).cast("timestamp_ntz")
     due.select("path", "modified_at", stamp.alias("loaded_at")).write.mode("append").parquet(manifest_path)
-    return read_replaced(spark, raw_path).where(F.col("source_file").isin(paths))
-
-
-def latest_manifest(spark: SparkSession, manifest_path: str) -> DataFrame:
-    return latest_loads(spark.read.parquet(manifest_path))
+    loaded = spark.read.schema(columns).parquet(raw_path).join(due_paths, "source_file", "left_semi")
+    return loaded.select(*columns.names)

@@ -17,7 +17,8 @@ from callscope.operators.staging import stage_events
 from callscope.schemas import RAW_COLUMNS
 from callscope.sources.csv_files import read_event_csv, read_event_csv_in_order, read_landing_zone, write_csv
 from callscope.sources.landing import list_landing_zone
-from callscope.sources.tables import append_table, overwrite_table
+from callscope.sources.scratch import ensure_checkpoint_dir
+from callscope.sources.tables import append_table, overwrite_table, swap_in, write_beside
 
 
 @dataclass
@@ -50,13 +51,16 @@ def append_csv_upload(spark: SparkSession, csv_path: str, raw_table: str) -> Dat
 
 @dataclass
 class MartBuild:
-    """Result of one mart build: the load report, stored tables and the data-test report."""
+    """Result of one mart build: the load report, stored tables and the data-test report.
+
+    The tables are None when nothing has ever been loaded.
+    """
 
     load: LoadReport
-    staged: DataFrame
-    fct_events: DataFrame
-    fct_calls: DataFrame
-    tests: DataFrame | None
+    staged: DataFrame | None = None
+    fct_events: DataFrame | None = None
+    fct_calls: DataFrame | None = None
+    tests: DataFrame | None = None
 
 
 class DataTestFailure(RuntimeError):
@@ -74,23 +78,30 @@ def build_call_marts(
 
     The raw table is overwritten once per run (left unchanged when no file
     matches); staging is stored so both facts read one materialised copy. A
-    second run over the same files rewrites the same content. With
-    ``stop_on_test_failure`` the data tests run before publishing and a
-    failure raises instead of publishing.
+    second run over the same files rewrites the same content. The data tests
+    read the new staging and call tables before these take the place of the
+    old ones. With ``stop_on_test_failure`` a failure raises, and staging and
+    both facts stay as the last build left them.
     """
     raw_name = f"`{database}`.`raw_table`"
     load = ingest_landing_zone(spark, root, raw_name)
+    if load.files == 0 and not spark.catalog.tableExists(raw_name):
+        return MartBuild(load)
     raw = spark.table(raw_name)
-    staged = overwrite_table(stage_events(raw), f"`{database}`.`stg_deduplicate_raw`")
-    events = marts.fct_events(staged)
-    calls = marts.fct_calls(call_sessions(staged))
-    tests = quality.data_test_report(raw, staged, events, calls) if run_tests else None
-    if stop_on_test_failure and tests is not None and tests.where(~F.col("passed")).limit(1).count() > 0:
-        raise DataTestFailure("data tests failed; fct_events and fct_calls were not published")
+    staged_name, calls_name = f"`{database}`.`stg_deduplicate_raw`", f"`{database}`.`fct_calls`"
+    staged = write_beside(stage_events(raw), staged_name)
+    calls = write_beside(marts.fct_calls(call_sessions(staged)), calls_name)
+    tests = None
+    if run_tests:
+        ensure_checkpoint_dir(spark)
+        # The report is kept, because the tables that it reads are about to change their names.
+        tests = quality.data_test_report(raw, staged, marts.fct_events(staged), calls).checkpoint(eager=True)
+        if stop_on_test_failure and tests.where(~F.col("passed")).count() > 0:
+            raise DataTestFailure("data tests failed; staging, fct_events and fct_calls were not published")
+    staged = swap_in(spark, staged_name)
     spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`fct_events` AS SELECT timestamp, call_id, name, event_type, "
               f"transcript, company FROM `{database}`.`stg_deduplicate_raw`")
-    fct_calls = overwrite_table(calls, f"`{database}`.`fct_calls`")
-    return MartBuild(load, staged, spark.table(f"`{database}`.`fct_events`"), fct_calls, tests)
+    return MartBuild(load, staged, spark.table(f"`{database}`.`fct_events`"), swap_in(spark, calls_name), tests)
 
 
 @dataclass

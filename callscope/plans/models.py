@@ -29,12 +29,17 @@ def staged_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_events(raw_table(spark, data_dir))
 
 
-def sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per call: the session model.
+def staged_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staging model without transcripts, which are left unread.
 
-    Transcripts are left unread: events that differ in nothing else give the same call.
+    Among rows of one event that differ in nothing else any may be kept, so all other columns are those of staging.
     """
-    return call_sessions(dedup_events(enforce_schema(raw_table(spark, data_dir)).drop("transcript")))
+    return dedup_events(enforce_schema(raw_table(spark, data_dir)).drop("transcript"))
+
+
+def sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per call: the session model."""
+    return call_sessions(staged_steps(spark, data_dir))
 
 
 def cleaned_calls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,9 @@ from callscope.operators.ordering import head_rows as first_rows
 from callscope.operators.quantiles import approx_percentiles, exact_percentiles
 from callscope.operators.sketches import approx_distinct, frequent_items
 from callscope.plans.models import cleaned_calls, sessions
+from callscope.plans.storage import store
 from callscope.sources.catalog import load
+from callscope.sources.scratch import ensure_checkpoint_dir
 
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -96,7 +98,7 @@ def head_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @dataclass
 class Dashboard:
-    """Everything the company dashboard shows, as lazy DataFrames."""
+    """Everything the company dashboard shows."""
 
     companies: DataFrame
     kpis: DataFrame
@@ -120,8 +122,15 @@ def build_dashboard(calls: DataFrame, selection: Sequence[str] | None) -> Dashbo
     )
 
 
+def store_dashboard(calls: DataFrame, selection: Sequence[str] | None) -> Dashboard:
+    """Store all six results as tables ``dashboard_<part>`` of the job database; ``calls`` is worked out once."""
+    ensure_checkpoint_dir(calls.sparkSession)
+    board = build_dashboard(calls.checkpoint(eager=True), selection)
+    return Dashboard(**{part.name: store(getattr(board, part.name), f"dashboard_{part.name}") for part in fields(board)})
+
+
 def company_dashboard(
     spark: SparkSession, data_dir: str, selection: Sequence[str] | None = ("Halvora Freight",)
 ) -> DataFrame:
-    """Headline numbers for the selected companies (the dashboard's other parts via ``build_dashboard``)."""
-    return build_dashboard(cleaned_calls(spark, data_dir), selection).kpis
+    """Store the whole dashboard for the selected companies and return its headline numbers."""
+    return store_dashboard(cleaned_calls(spark, data_dir), selection).kpis

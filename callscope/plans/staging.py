@@ -8,7 +8,7 @@ from callscope.operators import marts
 from callscope.operators.sessions import call_sessions as sessionize
 from callscope.operators.sessions import pivot_sessions as pivot
 from callscope.operators.staging import dedup_events as dedup
-from callscope.plans.models import staged_events, typed_events
+from callscope.plans.models import staged_events, staged_steps, typed_events
 from callscope.plans.storage import store
 
 
@@ -26,11 +26,11 @@ def stage_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pivot_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pivot(staged_events(spark, data_dir))
+    return pivot(staged_steps(spark, data_dir))
 
 
 def call_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sessionize(staged_events(spark, data_dir))
+    return sessionize(staged_steps(spark, data_dir))
 
 
 def fct_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,5 +41,5 @@ def fct_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fct_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the call fact as the view ``fct_calls``."""
-    marts.fct_calls(sessionize(staged_events(spark, data_dir))).createOrReplaceTempView("fct_calls")
+    marts.fct_calls(sessionize(staged_steps(spark, data_dir))).createOrReplaceTempView("fct_calls")
     return spark.table("fct_calls")

@@ -2,12 +2,13 @@
 
 Jobs keep their stored tables and checkpoints under the shared folder named by
 the session's checkpoint setting (``spark.checkpoint.dir``), so executors on
-any machine can read them. Only when a session names none (a local test) is a
-fresh temporary folder created and registered as the checkpoint folder.
+any machine can read them. Only a session in one process (a local test) may
+name none: it gets a fresh temporary folder. On a cluster that is an error.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -23,6 +24,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
+    elif not re.fullmatch(r"local(\[.*\])?", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     else:
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
     return sc.getCheckpointDir()

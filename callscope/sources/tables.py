@@ -20,8 +20,21 @@ def ensure_database(spark: SparkSession, database: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
 
 
-def table_exists(spark: SparkSession, name: str) -> bool:
-    return spark.catalog.tableExists(name)
+def _beside(name: str) -> str:
+    return f"{name[:-1]}__new`" if name.endswith("`") else f"{name}__new"
+
+
+def write_beside(df: DataFrame, name: str) -> DataFrame:
+    """Store ``df`` as the next content of table ``name``, which stays as it is until ``swap_in``."""
+    df.write.mode("overwrite").format("parquet").saveAsTable(_beside(name))
+    return df.sparkSession.table(_beside(name))
+
+
+def swap_in(spark: SparkSession, name: str) -> DataFrame:
+    """Give the content stored by ``write_beside`` the table's name; return the table."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"ALTER TABLE {_beside(name)} RENAME TO {name}")
+    return spark.table(name)
 
 
 def overwrite_table(df: DataFrame, name: str) -> DataFrame:
@@ -29,12 +42,8 @@ def overwrite_table(df: DataFrame, name: str) -> DataFrame:
 
     The new content is written beside the table and takes its name when complete, so a failed write changes nothing.
     """
-    spark = df.sparkSession
-    beside = f"{name[:-1]}__new`" if name.endswith("`") else f"{name}__new"
-    df.write.mode("overwrite").format("parquet").saveAsTable(beside)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"ALTER TABLE {beside} RENAME TO {name}")
-    return spark.table(name)
+    write_beside(df, name)
+    return swap_in(df.sparkSession, name)
 
 
 def append_table(df: DataFrame, name: str) -> DataFrame:
@@ -79,6 +88,22 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
     )
 
 
+def replace_stored(df: DataFrame, path: str, partition_by: Sequence[str], stored: DataFrame) -> None:
+    """Replace the partitions named in ``stored``, and any others that ``df`` has rows for, with the rows of ``df``.
+
+    A dynamic overwrite leaves partitions alone that get no rows. Those of ``stored`` are overwritten with an empty
+    file each, so nothing old stays in them. ``df`` must not read from ``path``.
+    """
+    spark = df.sparkSession
+    cols = list(partition_by)
+    emptied = stored.select(*cols).distinct().join(df.select(*cols).distinct(), cols, "left_anti").collect()
+    overwrite_partitions(df, path, cols)
+    nothing = spark.createDataFrame([], df.drop(*cols).schema)
+    for part in emptied:
+        folder = "/".join(f"{c}={part[c]}" for c in cols)
+        nothing.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{folder}")
+
+
 MARKER = "_marker"
 
 

@@ -116,14 +116,14 @@ def test_reload_changed_files_replaces_rewritten_file(spark, scratch):
                                      "path string, modified_at timestamp_ntz")
     second = incremental.reload_changed_files(spark, zone, listing2, manifest, raw)
     assert sorted(r.call_id for r in second.collect()) == ["c3", "c4"]
-    assert sorted(r.call_id for r in tables.read_replaced(spark, raw).collect()) == ["c2", "c3", "c4"]
+    assert sorted(r.call_id for r in spark.read.parquet(raw).collect()) == ["c2", "c3", "c4"]
     again = incremental.reload_changed_files(spark, zone, listing2, manifest, raw)
     assert again.count() == 0 and spark.read.parquet(manifest).count() == 3
     write(f"{zone}/b.csv", HEADER)
     listing3 = spark.createDataFrame([("a.csv", dt.datetime(2026, 1, 2)), ("b.csv", dt.datetime(2026, 1, 3))],
                                      "path string, modified_at timestamp_ntz")
     assert incremental.reload_changed_files(spark, zone, listing3, manifest, raw).count() == 0
-    assert sorted(r.call_id for r in tables.read_replaced(spark, raw).collect()) == ["c3", "c4"]
+    assert sorted(r.call_id for r in spark.read.parquet(raw).collect()) == ["c3", "c4"]
 
 
 def test_mart_build_is_rerunnable_and_can_stop_on_failed_tests(spark, scratch):
@@ -150,6 +150,8 @@ def test_mart_build_is_rerunnable_and_can_stop_on_failed_tests(spark, scratch):
     write(f"{zone}/d2/b.csv", HEADER + "2026-03-03T09:00:00Z,,Agent,call_initiated,hi,AgentCo\n")
     with pytest.raises(loading.DataTestFailure):
         loading.build_call_marts(spark, zone, "t_marts", stop_on_test_failure=True)
+    assert spark.table("t_marts.stg_deduplicate_raw").count() == 3
+    assert sorted(tuple(r) for r in spark.table("t_marts.fct_events").collect()) == events1
     assert sorted(tuple(r) for r in spark.table("t_marts.fct_calls").collect()) == calls1
 
 

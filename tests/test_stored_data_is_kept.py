@@ -1,5 +1,6 @@
 """Loading jobs keep every landed file and stored row, whatever names, ages and keys look like."""
 
+import datetime as dt
 import os
 import time
 
@@ -7,8 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from callscope.functions import parse_event_time
-from callscope.plans.incremental import merge_staged_events
+from callscope.operators.reports import call_kpis, distinct_companies
+from callscope.plans import analysis, staging
+from callscope.plans.incremental import backfill_date_range, merge_staged_events, reload_changed_files, upsert_call_facts
+from callscope.plans.loading import build_call_marts
 from callscope.plans.models import sessions
+from callscope.plans.reporting import store_dashboard
 from callscope.sources import tables
 from callscope.sources.csv_files import read_landing_zone
 from callscope.sources.landing import list_landing_zone
@@ -97,6 +102,61 @@ def test_partitioned_writes_make_one_file_for_each_small_folder(spark, scratch):
     assert len(files) == 20
 
 
-def test_calls_are_built_without_reading_transcripts(spark, sf01):
-    plan = sessions(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+@pytest.mark.parametrize("query", [
+    sessions, staging.pivot_sessions, staging.call_sessions, staging.fct_calls,
+    analysis.call_funnel, analysis.answer_delay_by_company, analysis.event_order_violations,
+])
+def test_calls_are_built_without_reading_transcripts(spark, sf01, query):
+    plan = query(spark, sf01)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema" in plan and "transcript" not in plan
+
+
+def test_backfill_removes_calls_that_left_the_raw_data_and_no_others(spark, scratch):
+    staged, calls = f"{scratch}/staged", f"{scratch}/calls"
+    first, second, other = (event(spark, f"call_{key}") for key in ("20260302_1", "20260303_2", "20260401_3"))
+    upsert_call_facts(spark, first.union(second).union(other), staged, calls)
+    backfill_date_range(spark, first, "20260301", "20260331", staged, calls)
+    for path in (staged, calls):
+        assert {r.call_id for r in spark.read.parquet(path).collect()} == {"call_20260302_1", "call_20260401_3"}
+    backfill_date_range(spark, first.limit(0), "20260301", "20260331", staged, calls)
+    assert [r.call_id for r in spark.read.parquet(calls).collect()] == ["call_20260401_3"]
+    upsert_call_facts(spark, second, staged, calls)
+    assert {r.call_id for r in spark.read.parquet(calls).collect()} == {"call_20260303_2", "call_20260401_3"}
+
+
+def test_first_mart_build_of_an_empty_zone_reports_no_files(spark, scratch):
+    os.makedirs(f"{scratch}/zone")
+    tables.ensure_database(spark, "empty_marts", f"{scratch}/db")
+    built = build_call_marts(spark, f"{scratch}/zone", "empty_marts")
+    assert built.load.files == 0 and built.fct_calls is None
+
+
+def test_reload_takes_files_with_odd_and_long_names(spark, scratch):
+    names = ["a+b.csv", "a b.csv", "50%.csv", "x[1]{2}.csv", "/".join(["d" * 100] * 4) + "/long.csv"]
+    for name in names:
+        write(f"{scratch}/zone/{name}", HEADER + "t,c,n,call_initiated,x,co\n")
+    write(f"{scratch}/header/only.csv", HEADER)
+    log = "path string, modified_at timestamp_ntz, loaded_at timestamp_ntz"
+    spark.createDataFrame([], log).write.parquet(f"{scratch}/log")
+
+    def reload(zone, files, day, buckets=2):
+        listing = spark.createDataFrame([(f, dt.datetime(2026, 1, day)) for f in files], "path string, modified_at timestamp_ntz")
+        return reload_changed_files(spark, zone, listing, f"{scratch}/log", f"{scratch}/raw", buckets=buckets)
+
+    assert reload(f"{scratch}/header", ["only.csv"], 1).count() == 0
+    assert {r.source_file for r in reload(f"{scratch}/zone", names, 1).collect()} == set(names)
+    assert {r.source_file for r in reload(f"{scratch}/zone", names[:2], 2).collect()} == set(names[:2])
+    assert sorted(r.source_file for r in spark.read.parquet(f"{scratch}/raw").collect()) == sorted(names)
+
+
+def test_the_whole_dashboard_is_stored(spark):
+    columns = "call_id string, caller_name string, caller_company string, duration_seconds decimal(20,6), is_hangup boolean"
+    calls = spark.createDataFrame([], columns).union(spark.sql(
+        "SELECT * FROM VALUES ('1', 'Ann', 'Alpha', 20, false), ('2', 'Bo', 'Beta', 5, true), ('3', 'Bo', 'Beta', 30, false)"
+    ))
+    board = store_dashboard(calls, ["Beta"])
+    assert board.companies.collect() == distinct_companies(calls).collect()
+    assert board.kpis.collect() == call_kpis(calls.where("caller_company = 'Beta'")).collect()
+    for part in ("lengths_by_company", "lengths_by_caller", "hangups", "counts"):
+        stored = spark.table(f"callscope.dashboard_{part}")
+        assert [r.caller_company for r in stored.collect()] == ["Beta"]
