@@ -71,13 +71,11 @@ def benchmark_overlaps(
             .agg(F.min("_item").alias("_item"))
         )
         seeds = windows.select("seed").distinct()
+        hits = _hashed(documents, length, ["_key"])
         if seeds.limit(BROADCAST_HASHES + 1).count() <= BROADCAST_HASHES:
-            seeds = F.broadcast(seeds)
-        hits = (
-            _hashed(documents, length, ["_key"])
-            .join(seeds, "seed", "left_semi")
-            .select("_key", "at", "seed", F.slice("_words", F.col("at") + 1, length).alias("found"))
-        )
+            hits = hits.join(F.broadcast(seeds), "seed", "left_semi")
+        # Only the window's own words go on, so that a shuffle never repeats a whole text for each of its windows.
+        hits = hits.select("_key", "at", "seed", F.slice("_words", F.col("at") + 1, length).alias("found"))
         equal = F.size(F.filter(F.zip_with("found", "passage", lambda a, b: a == b), lambda same: same))
         verified = hits.join(windows, "seed").where(equal >= length * least_equal).select("_key", "_item", "at").distinct()
         found = verified if found is None else found.unionByName(verified)

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from callscope.llm import decontamination
 from callscope.llm.decontamination import benchmark_overlaps
 from callscope.llm.hilbert_shards import hilbert_index, hilbert_shards
 from callscope.llm.near_duplicates import near_duplicates
@@ -73,7 +74,7 @@ def test_near_duplicates_of_nothing(spark):
     assert near_duplicates(docs(spark, [])).count() == 0
 
 
-def test_decontamination_finds_passages_with_changed_words(spark):
+def test_decontamination_finds_passages_with_changed_words(spark, monkeypatch):
     rng = random.Random(3)
     item, other = words(rng, 40), words(rng, 40)
     changed = list(item[5:25])
@@ -91,6 +92,8 @@ def test_decontamination_finds_passages_with_changed_words(spark):
     )
     found = {(r.doc_id, r.item_id) for r in benchmark_overlaps(docs(spark, texts), benchmark).collect()}
     assert found == {(1, "a"), (2, "a"), (7, "c")}
+    monkeypatch.setattr(decontamination, "BROADCAST_HASHES", 0)  # as for a large benchmark, whose hashes are shuffled
+    assert {(r.doc_id, r.item_id) for r in benchmark_overlaps(docs(spark, texts), benchmark).collect()} == found
     assert benchmark_overlaps(docs(spark, []), benchmark).count() == 0
     assert benchmark_overlaps(docs(spark, texts), benchmark.limit(0)).count() == 0
 
