@@ -49,8 +49,8 @@ def pack_ids(ids: np.ndarray) -> dict[str, bytes]:
     packed = np.zeros(starts[-1], np.uint8)
     for width in np.unique(widths[widths > 0]):
         blocks = np.flatnonzero(widths == width)
-        bits = (rest[blocks][:, :, None] >> np.arange(width, dtype=np.uint32)) & np.uint32(1)
-        bytes_ = np.packbits(bits.astype(np.uint8).reshape(len(blocks), -1), axis=1, bitorder="little")
+        bits = np.unpackbits(rest[blocks].astype("<u4").view(np.uint8), bitorder="little").reshape(-1, 32)
+        bytes_ = np.packbits(bits[:, :width], bitorder="little").reshape(len(blocks), -1)
         packed[starts[blocks][:, None] + np.arange(bytes_.shape[1])] = bytes_
     return {
         "minima": minima.astype("<u4").tobytes(),
@@ -71,9 +71,9 @@ def unpack_ids(chunk: dict[str, bytes], n_ids: int) -> np.ndarray:
     for width in np.unique(widths[widths > 0]):
         blocks = np.flatnonzero(widths == width)
         bytes_ = packed[starts[blocks][:, None] + np.arange(int(width) * BLOCK // 8)]
-        bits = np.unpackbits(bytes_, axis=1, bitorder="little").reshape(len(blocks), BLOCK, width)
-        for b in range(width):
-            rest[blocks] |= bits[:, :, b].astype(np.uint32) << np.uint32(b)
+        bits = np.zeros((len(blocks) * BLOCK, 32), np.uint8)
+        bits[:, :width] = np.unpackbits(bytes_, bitorder="little").reshape(-1, width)
+        rest[blocks] = np.packbits(bits, bitorder="little").view("<u4").reshape(-1, BLOCK)
     places = np.frombuffer(chunk["exception_places"], "<u4").astype(np.int64)
     values = np.frombuffer(chunk["exception_values"], "<u4").astype(np.uint64)
     rest.reshape(-1)[places] |= (values << widths[places // BLOCK].astype(np.uint64)).astype(np.uint32)
@@ -144,16 +144,17 @@ class _WordEncoder:
         self.words.update((w, self.earlier[w]) for w in new if w in self.earlier)
         self._learn([w for w in new if w not in self.earlier])
         parts = [self.words[w] for w in words]
-        lengths = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
-        offsets, data = np.cumsum(lengths) - lengths, np.frombuffer(b"".join(parts), "<u4")
+        lengths = np.fromiter(map(len, parts), np.int32, len(parts)) // 4
+        offsets, data = np.cumsum(lengths, dtype=np.int32) - lengths, np.frombuffer(b"".join(parts), "<u4")
         index = coded.indices.to_numpy(zero_copy_only=False)
-        at = 0
-        for row, head, count in zip(rows, heads, counts - 1):
-            own = index[at : at + count]
-            at += count
-            n = lengths[own]
-            ids = data[np.repeat(offsets[own] - (np.cumsum(n) - n), n) + np.arange(n.sum())]
-            out[row] = np.concatenate((head, ids)).astype(np.uint32)
+        n = lengths[index]
+        ends = np.cumsum(n, dtype=np.int32)  # a column of texts has fewer bytes, and so fewer ids, than this can count
+        at = np.repeat(offsets[index] - (ends - n), n)
+        at += np.arange(len(at), dtype=np.int32)
+        ids = data[at]
+        edges = np.concatenate(([0], ends))[np.concatenate(([0], np.cumsum(counts - 1)))]
+        for row, head, begin, end in zip(rows, heads, edges, edges[1:]):
+            out[row] = np.concatenate((head, ids[begin:end]))
         return out
 
 
