@@ -111,6 +111,27 @@ def test_repeated_passages_keep_their_first_place(spark):
     assert without_repeated_passages(docs(spark, [])).count() == 0
 
 
+def test_repeated_passages_may_begin_within_a_sentence(spark):
+    rng = random.Random(5)
+    texts, passages = [], {}
+    for i in range(0, 200, 2):
+        passage = words(rng, 50, 10**9)
+        for at in rng.sample(range(50), i % 4):
+            passage[at] += "."
+        passages[i + 1] = passage
+        for k in (i, i + 1):
+            texts.append((k, " ".join(words(rng, rng.randrange(1, 30), 10**9) + passage + words(rng, rng.randrange(1, 30), 10**9))))
+    texts.append((500, " ".join(["again"] * 100)))
+    got = {r.doc_id: r for r in without_repeated_passages(docs(spark, texts)).collect()}
+    assert got.keys() == {*passages, 500}
+    given = dict(texts)
+    for key, passage in passages.items():
+        left = got[key].text.split()
+        assert len(set(passage) - set(left)) >= 20 and got[key].removed_sentences > 0 and got[key].first_keys == [key - 1]
+        assert set(given[key].split()) - set(left) <= set(passage)
+    assert 20 <= len(got[500].text.split()) < 100
+
+
 @pytest.mark.parametrize("bits, dimensions", [(2, 3), (4, 2)])
 def test_hilbert_neighbours_differ_by_one_step(spark, bits, dimensions):
     names = [f"d{i}" for i in range(dimensions)]
