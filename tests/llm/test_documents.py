@@ -1,5 +1,6 @@
 """Operators on document collections against brute-force versions, on small made-up texts."""
 
+import itertools
 import random
 import re
 import zlib
@@ -98,6 +99,25 @@ def test_decontamination_finds_passages_with_changed_words(spark, monkeypatch):
     assert benchmark_overlaps(docs(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_decontamination_finds_every_window_with_enough_equal_words(spark):
+    rng = random.Random(8)
+    item = words(rng, 40)
+
+    def changed(at):
+        return " ".join(words(rng, 9) + ["new" if k in at else w for k, w in enumerate(item)][: 12 if max(at) < 12 else 40])
+
+    texts = [(n, changed(set(range(n, 40, n)))) for n in (4, 5)]
+    texts += [(100 + i, changed(set(at))) for i, at in enumerate(itertools.combinations(range(12), 3))]
+    texts += [(1000 + i, changed(set(at))) for i, at in enumerate(itertools.combinations(range(12), 4))]
+    benchmark = spark.createDataFrame([("a", " ".join(item))], "item_id string, text string")
+    found = {r.doc_id: (r.windows, r.first_word) for r in benchmark_overlaps(docs(spark, texts), benchmark).collect()}
+    assert found.keys() == {i for i, _ in texts if i < 1000}
+    for i, text in texts[:2]:
+        given = text.split()
+        equal = [a for a in range(len(given) - 11) if any(sum(map(str.__eq__, given[a:], item[b : b + 12])) >= 9 for b in range(29))]
+        assert found[i] == (len(equal), equal[0])
+
+
 def test_repeated_passages_keep_their_first_place(spark):
     rng = random.Random(4)
 
