@@ -2,8 +2,9 @@
 
 A page becomes text blocks, each with the path of tags from the root to it. All blocks of one path share a ratio: their
 text length and punctuation over their number, less what is link text. Ratios are smoothed along the page and fused with
-the share of punctuation; blocks above the threshold are content. The article is the innermost element that holds nearly
-all of that, and its text is returned whole, without parts that serve other purposes, such as menus or comments.
+the share of punctuation; blocks above the threshold are content. The article is the article or main element around
+nearly all of that, or else the innermost element that holds all of it. Its text is returned whole, without parts that
+serve other purposes, such as menus or comments.
 """
 
 from __future__ import annotations
@@ -46,7 +47,7 @@ _CLOSES = {
 }
 _SCOPES = frozenset("html body article main section div table ul ol dl td th blockquote".split())
 _PUNCTUATION = re.compile(r"[.,;:!?…،。、！？]")
-#: Share of the content's characters that the article element holds.
+#: Share of the content's characters that an article or main element holds.
 _HELD = 0.9
 
 
@@ -186,7 +187,8 @@ def main_text(html: str | None) -> str:
                 break
         if article:
             named = [e for e in chain[chain.index(article) :] if e.tag in ("article", "main")]
-            article = named[0] if named else article if article.tag not in ("p", "li", "h1", "h2", "h3") else article.parent
+            article = named[0] if named else next(e for e in chain if held[id(e)] == total)
+            article = article if article.tag not in ("p", "li", "h1", "h2", "h3") else article.parent
             break
 
     def inside(element: _Element | None) -> bool:

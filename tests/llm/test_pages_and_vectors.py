@@ -5,7 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from callscope.llm.exact_search import top_k
-from callscope.llm.main_text import extract_main_text
+from callscope.llm.main_text import extract_main_text, main_text
 from callscope.llm.url_rules import judge_urls
 
 RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
@@ -49,6 +49,13 @@ def test_page_text_is_the_article(spark):
     assert extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_page_text_keeps_an_article_in_two_parts():
+    long = [f"Paragraph {i} of the first part, which is long; it has marks, too, and many words to read." for i in range(20)]
+    end = ["How it ended", "The closing part stands in an element of its own, beside the first one, and is short."]
+    page = f"<body><div>{''.join(f'<p>{p}</p>' for p in long)}</div><div><h2>{end[0]}</h2><p>{end[1]}</p></div></body>"
+    assert main_text(page) == "\n\n".join(long + end)
+
+
 def test_exact_search_equals_brute_force(spark, monkeypatch):
     from callscope.llm import exact_search
 
