@@ -208,12 +208,11 @@ def test_token_files_give_back_every_id(spark, scratch):
     for ids in (np.empty(0), np.zeros(1), rng.integers(0, 1 << 32, 1000), rng.integers(0, 50_000, 129), np.full(300, 7)):
         ids = ids.astype(np.uint32)
         assert (unpack_ids(pack_ids(ids), len(ids)) == ids).all()
-    odd = ["", None, " ", "a  b", " lead", "trail ", "tab\t x", "l\n\nx y", "\u00a0 x", "<|endoftext|> x", "it's 1234 don't", "日本 語 é", "x" * 5000]
+    odd = ["", None, " ", "a  b", " lead", "trail ", "tab\t x", "l\n\nx y", "\u00a0 x", "<|endoftext|> x", "a <|endoftext|> b<|endoftext|>c d <|endoftext|>", "it's 1234 don't", "日本 語 é", "x" * 5000]
     texts = [(30 - i, t) for i, t in enumerate(odd)] + [(100, " ".join(words(random.Random(7), 100_000)))]
     file = os.path.join(os.environ["TOKENIZER_DIR"], TOKENS)
     write_token_files(docs(spark, texts), f"{scratch}/tokens", file)
     whole = Tokenizer.from_file(file)
-    whole.encode_special_tokens = True
     start = 0
     for row, (key, text) in zip(read_token_files(spark, f"{scratch}/tokens").orderBy("start").collect(), sorted(texts), strict=True):
         ids = np.array([*whole.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
