@@ -32,7 +32,9 @@ _ASIDE = frozenset(
     "textarea dialog menu".split()
 )
 _ASIDE_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alertdialog alert menu menubar".split())
-#: Words in class names and ids that mark such parts.
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Words in class names and ids that mark such parts. Headings are often named after their titles, so their names don't
+#: count; a part of an article that is named so is left out only if its tag paths speak against it, too.
 _ASIDE_NAMES = re.compile(
     r"(?:^|[^a-z])(?:ads?|adverts?|advertisements?|advertising|adsense|adbox|sponsor(?:ed|s)?|promos?|promotions?|banners?|"
     r"side-?bars?|menus?|nav|navbar|navigation|breadcrumbs?|pagination|pager|footer|masthead|site-?header|page-?header|top-?bar|"
@@ -57,6 +59,7 @@ class _Element:
     parent: _Element | None
     aside: bool
     path: str
+    doubtful: _Element | None = None
 
 
 @dataclass
@@ -109,16 +112,25 @@ class _Page(HTMLParser):
                     break
         parent, given = self.stack[-1], dict(attrs)
         names = f"{given.get('class') or ''} {given.get('id') or ''}".strip()
+        named = (
+            tag not in ("html", "body", "article", "main", *_HEADINGS)
+            and not (tag in _INLINE and any(e.tag in _HEADINGS for e in self.stack))
+            and bool(_ASIDE_NAMES.search(re.sub(r"(?<=[a-z])(?=[A-Z])", "-", names).lower()))
+        )
+        part = tag not in _INLINE and any(e.tag in ("article", "main") for e in self.stack)
         aside = (
             parent.aside
             or tag in _ASIDE
             or (given.get("role") or "").lower() in _ASIDE_ROLES
             or (tag == "header" and not any(e.tag in ("article", "main") for e in self.stack))
-            or (tag not in ("html", "body", "article", "main") and bool(_ASIDE_NAMES.search(re.sub(r"(?<=[a-z])(?=[A-Z])", "-", names).lower())))
+            or (named and not part)
         )
         if aside != parent.aside:
             self.flush()
-        self.stack.append(_Element(tag, parent, aside, f"{parent.path}/{tag}" if tag not in _INLINE else parent.path))
+        element = _Element(tag, parent, aside, f"{parent.path}/{tag}" if tag not in _INLINE else parent.path, parent.doubtful)
+        if named and part and not element.doubtful:
+            element.doubtful = element
+        self.stack.append(element)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _VOID:
@@ -154,6 +166,16 @@ def _content(blocks: list[_Block]) -> np.ndarray:
     return (fused >= fused.std()) & (ratio > 0) if len(blocks) > 1 else ratio > 0
 
 
+def _without_asides(blocks: list[_Block]) -> list[_Block]:
+    """Leave out doubtful parts of which less than half the text is content."""
+    if not any(b.element.doubtful for b in blocks):
+        return blocks
+    balance: dict[int, int] = defaultdict(int)
+    for b, content in zip(blocks, _content(blocks)):
+        balance[id(b.element.doubtful)] += len(b.text) if content else -len(b.text)
+    return [b for b in blocks if not b.element.doubtful or balance[id(b.element.doubtful)] >= 0]
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in page order, joined by an empty line; empty if there is none."""
     if not html:
@@ -162,7 +184,7 @@ def main_text(html: str | None) -> str:
     page.feed(html)
     page.close()
     page.flush()
-    blocks = page.blocks
+    blocks = _without_asides(page.blocks)
     if not blocks:
         return ""
     content = _content(blocks)

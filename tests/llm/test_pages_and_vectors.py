@@ -56,6 +56,16 @@ def test_page_text_keeps_an_article_in_two_parts():
     assert main_text(page) == "\n\n".join(long + end)
 
 
+def test_page_text_keeps_parts_named_after_their_titles():
+    text = [f"Paragraph {i} tells, at some length, what others have found; it has marks and many words." for i in range(6)]
+    page = (
+        f"<body><article><h1>Title</h1><p>{text[0]}</p><p>{text[1]}</p><h2 id='search-algorithms'>Search algorithms</h2><p>{text[2]}</p>"
+        f"<section id='related-work'><h2><span id='related'>Related work</span></h2><p>{text[3]}</p><p>{text[4]}</p></section><p>{text[5]}</p>"
+        "<div class='share'><ul><li><a href='/a'>Mail</a></li><li><a href='/b'>Print</a></li></ul></div></article></body>"
+    )
+    assert main_text(page).split("\n\n") == ["Title", *text[:2], "Search algorithms", text[2], "Related work", *text[3:]]
+
+
 def test_exact_search_equals_brute_force(spark, monkeypatch):
     from callscope.llm import exact_search
 
