@@ -8,10 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callscope.llm.decontamination import benchmark_overlaps
+from callscope.llm.earlier_copies import without_earlier_copies
 from callscope.llm.exact_search import top_k
 from callscope.llm.hilbert_shards import hilbert_shards
+from callscope.llm.importance_sample import importance_sample
 from callscope.llm.main_text import extract_main_text
 from callscope.llm.near_duplicates import near_duplicates
+from callscope.llm.periodic_runs import collapse_periodic_runs
 from callscope.llm.repeated_passages import without_repeated_passages
 from callscope.llm.source_mix import mix_sources
 from callscope.llm.token_files import read_token_files, write_token_files
@@ -117,3 +120,34 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_toxicity(documents, toxicity_model(spark, data_dir)).select(
         "doc_id", (_fold() == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def described_runs(docs: DataFrame) -> DataFrame:
+    """Each document's longest periodic run, and checksums of all its runs and of its text without their repeats."""
+    found = collapse_periodic_runs(docs)
+    line = F.concat_ws("\n", F.transform("runs", lambda r: F.concat_ws(",", r.start, r.length, r.period)), F.lit(""))
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r.length, -r.start, -r.period)))
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.col2")).alias("start"),
+        F.col("longest.length").alias("length"),
+        (-F.col("longest.col3")).alias("period"),
+        F.floor(1000 * F.col("longest.length") / -F.col("longest.col3")).alias("exponent_milli"),
+        F.sha2(F.when(F.size("runs") > 0, line).otherwise(""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )
+
+
+def documents_without_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document strings of 50 bytes share with documents of smaller ids, and a checksum of the rest."""
+    left = without_earlier_copies(load(spark, data_dir, "documents"))
+    return left.select(
+        "doc_id", (F.octet_length("kept") + F.col("n_removed")).alias("n_bytes"), "n_removed", "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a tenth of the documents of 20 words or more, by how much their words are like those of the benchmark."""
+    return importance_sample(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
