@@ -1,16 +1,18 @@
 """Remove every byte that a string of some length shares with an earlier document.
 
-A suffix array over all texts would hold a row for each byte. Here each string of ``length`` bytes is filed under one of its
-parts, the 16 bytes with the least hash, so equal strings meet wherever they stand, and neighbours mostly share a part:
-
-1. The parts of all texts are counted. Only those in several documents matter from then on.
-2. Around these, the text that holds the strings filed there is sent to the task of its part.
-3. Each task sorts the suffixes that begin there (a suffix array with common-prefix lengths) and scans them with a stack. The
+A suffix array over all texts would hold a row for each byte. Here each string of ``length`` bytes is filed under a part of
+itself, its core, so equal strings meet wherever they stand, and neighbours mostly share a core:
+
+1. Of the short pieces in a string, the one with the least hash is its mark. The core is a little more than half of the string,
+   on that side of the mark that has room for it. The choice depends on nothing but the string.
+2. The cores of all texts are counted. Only those in several documents matter from then on.
+3. What stands around these, as far as strings are filed there, is sent to the task of the core.
+4. Each task sorts the suffixes that begin there (a suffix array with common-prefix lengths) and scans them with a stack. The
    scan gives the tree of common-prefix intervals. An interval whose members all follow the same byte says nothing new, as
    the interval one byte further left covers it; the others are the maximal repeats, each with all of its places.
-4. In every maximal repeat, the smallest key keeps its place, and the others lose it.
+5. In every maximal repeat, the smallest key keeps its place, and the others lose it.
 
-Texts that share a very common part are dealt into blocks, and each pair of blocks is compared in a task of its own.
+Texts that share a very common core are dealt into blocks, and each pair of blocks is compared in a task of its own.
 """
 
 from __future__ import annotations
@@ -25,100 +27,126 @@ from pyspark.sql import functions as F
 
 from callscope.llm.word_hashes import mix, span_hashes, text_slices
 
-#: Bytes of the part under which a string is filed.
-PART = 16
-#: A part in more documents than this is compared block by block.
-BLOCK_TEXTS = 50_000
+#: A core in more documents than this is compared block by block.
+BLOCK_TEXTS = 10_000
+#: A core's hash leaves its lowest bits free for the number of blocks.
+BLOCK_BITS = 12
 #: Suffixes are sorted for about so many bytes of text at once.
-CHUNK_BYTES = 8_000_000
+CHUNK_BYTES = 2_000_000
+#: More suffixes than this are sorted in several parts; suffixes with the same first ``length`` bytes stay together.
+SUFFIXES = 400_000
 
 _VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93))
 _LOW = np.uint64(0xFFFFFFFF)
 
 
+def _core_size(length: int) -> int:
+    return length // 2 + 5
+
+
 def _filed(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """File the strings of ``length`` bytes in the texts of a slice under their parts.
+    """File the strings of ``length`` bytes in the texts of a slice under their cores.
 
-    Returns, for each run of neighbouring strings with the same part: the part's hash, the text, and the first byte of the
-    first and of the last string. The choice depends on nothing but the string.
+    Returns, for each run of neighbouring strings with the same core: the core's hash, the text, and the first byte of the
+    first string, of the last string and of the core.
     """
-    n = len(data) - PART + 1
-    starts = np.arange(max(n, 0))
-    parts = span_hashes(_VALUES[data], starts, starts + PART) if n > 0 else np.empty(0, np.uint64)
-    least = parts & ~_LOW | starts.astype(np.uint64)  # of equal hashes, the first place
-    width, window = 1, length - PART + 1
-    while width < window:  # least of 1, 2, 4, ... parts in a row
+    core = _core_size(length)
+    mark = 2 * core - length - 1  # so both sides of a mark have cores of one size
+    values = _VALUES[data]
+    starts = np.arange(max(len(data) - mark + 1, 0))
+    marks = span_hashes(values, starts, starts + mark)
+    least = marks & ~_LOW | starts.astype(np.uint64)  # of equal hashes, the first place
+    width, window = 1, length - mark + 1
+    while width < window:  # least of 1, 2, 4, ... marks in a row
         step = min(width, window - width)
         least = np.minimum(least[:-step], least[step:])
         width += step
-    place = (least & _LOW).astype(np.int64)
     sizes = np.maximum(np.diff(offsets) - length + 1, 0)
     text = np.repeat(np.arange(len(sizes)), sizes)
     at = np.arange(len(text)) + np.repeat(offsets[:-1] - np.cumsum(sizes) + sizes, sizes)
-    place = place[at]
+    place = (least[at] & _LOW).astype(np.int64)
+    place = np.where(place - at <= length - core, place, place + mark - core)
     turns = np.flatnonzero((np.diff(place, prepend=-1) != 0) | (np.diff(text, prepend=-1) != 0))
-    return parts[place[turns]], text[turns], at[turns], at[np.append(turns[1:], len(at)) - 1] if len(turns) else turns
+    last = at[np.append(turns[1:], len(at)) - 1] if len(turns) else turns
+    place, text, first = place[turns], text[turns], at[turns]
+    hashes = span_hashes(values, place, place + core) >> np.uint64(BLOCK_BITS) << np.uint64(BLOCK_BITS)
+    return hashes, text, first, last, place
+
+
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress each text by itself, as texts are the larger part of what is shuffled."""
+    for batch in batches:
+        texts = [zlib.compress(text.as_py() or b"", 1) for text in batch.column(1).cast(pa.binary())]
+        yield pa.RecordBatch.from_pydict({"key": batch.column(0), "text": pa.array(texts, pa.binary())})
+
+
+def _unpacked(texts: pa.Array) -> pa.Array:
+    return pa.array([zlib.decompress(text.as_py()) for text in texts], pa.large_binary())
+
 
+def _check(text: bytes) -> int:
+    """16 bits that tell texts with the same key apart."""
+    return zlib.crc32(text) & 0xFFFF
 
-def _parts(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The parts of all texts: each with a document that holds it, and the others of the same slice."""
+
+def _cores(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The cores of all texts: each with a document that holds it, and the others of the same slice."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column(0).to_numpy(zero_copy_only=False)
             for begin, end, data, offsets in text_slices(batch.column(1)):
-                part, text, _, _ = _filed(data, offsets, length)
+                core, text, _, _, _ = _filed(data, offsets, length)
                 key = keys[begin:end][text]
-                order = np.lexsort((key, part))
-                part, key = part[order], key[order]
-                new = np.insert(part[1:] != part[:-1], 0, True)[: len(part)]
-                other = ~new & np.insert(key[1:] != key[:-1], 0, True)[: len(part)]
-                firsts = np.flatnonzero(new)
-                ends = np.concatenate(([0], np.cumsum(other)))[np.append(firsts[1:], len(part))] if len(part) else firsts
-                bounds = np.concatenate(([0], ends)).astype(np.int32)
+                order = np.lexsort((key, core))
+                core, key = core[order], key[order]
+                new = np.insert(core[1:] != core[:-1], 0, True)[: len(core)]
+                other = ~new & np.insert(key[1:] != key[:-1], 0, True)[: len(core)]
+                bounds = np.concatenate(([0], np.cumsum(other)))[np.append(np.flatnonzero(new), len(core))].astype(np.int32)
                 others = pa.ListArray.from_arrays(
                     pa.array(bounds), pa.array(key[other]), mask=pa.array(bounds[1:] == bounds[:-1])
                 )
-                yield pa.RecordBatch.from_pydict({"part": part[new].view(np.int64), "key": key[new], "others": others})
+                yield pa.RecordBatch.from_pydict({"core": core[new].view(np.int64), "key": key[new], "others": others})
 
     return run
 
 
 def _contexts(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The text around each wanted part, addressed to the task that compares it."""
+    """What stands around each wanted core, addressed to the task that compares it."""
+    size, low = _core_size(length), np.uint64((1 << BLOCK_BITS) - 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, wanted = batch.column(0).to_numpy(zero_copy_only=False), batch.column(2)
-            for begin, end, data, offsets in text_slices(batch.column(1)):
+            for begin, end, data, offsets in text_slices(_unpacked(batch.column(1))):
                 lists = wanted.slice(begin, end - begin)
-                own = np.repeat(np.arange(end - begin, dtype=np.uint64), lists.value_lengths().fill_null(0).to_numpy())
-                asked = lists.flatten()
-                tags = asked.field("part").to_numpy().view(np.uint64) ^ mix(own + np.uint64(1))
-                order = np.argsort(tags)
-                tags, blocks = tags[order], asked.field("blocks").to_numpy()[order]
-                part, text, first, last = _filed(data, offsets, length)
-                tag = part ^ mix(text.astype(np.uint64) + np.uint64(1))
-                at = np.searchsorted(tags, tag)
-                hit = np.flatnonzero(np.append(tags, np.uint64(0))[at] == tag) if len(tags) else np.empty(0, np.int64)
-                if not len(hit):
+                asked = lists.flatten().to_numpy().view(np.uint64)
+                if not len(asked):
                     continue
-                part, text, first, last, blocks = part[hit], text[hit], first[hit], last[hit], blocks[at[hit]]
+                of_text = mix(np.arange(1, end - begin + 1, dtype=np.uint64)) & ~low
+                asked = np.sort(asked ^ np.repeat(of_text, lists.value_lengths().fill_null(0).to_numpy()))
+                core, text, first, last, place = _filed(data, offsets, length)
+                tag = core ^ of_text[text]
+                found = asked[np.minimum(np.searchsorted(asked, tag), len(asked) - 1)]
+                hit = np.flatnonzero(found & ~low == tag)
+                core, text, first, last, place = (x[hit] for x in (core, text, first, last, place))
+                blocks = (found[hit] & low).astype(np.int64)
                 key = keys[begin:end][text]
                 # Block a meets each block b in the task (a, b) with a <= b.
                 row = np.repeat(np.arange(len(hit)), blocks)
                 other = np.arange(len(row)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
-                mine = (mix(key.astype(np.uint64)) % blocks.astype(np.uint64)).astype(np.int64)[row]
+                mine = (mix(key.astype(np.uint64)) % np.maximum(blocks, 1).astype(np.uint64)).astype(np.int64)[row]
                 pair = np.minimum(mine, other) << 32 | np.maximum(mine, other)
                 raw = data.tobytes()
-                checks = np.array([zlib.crc32(raw[a:b]) for a, b in zip(offsets, offsets[1:])], np.uint32).view(np.int32)
-                contexts = [raw[a:b] for a, b in zip(first.tolist(), (last + length).tolist())]
+                checks = np.array([_check(raw[a:b]) for a, b in zip(offsets, offsets[1:])])
+                around = [
+                    raw[a:b] + raw[b + size : c + length] for a, b, c in zip(first.tolist(), place.tolist(), last.tolist())
+                ]
                 yield pa.RecordBatch.from_pydict({
-                    "task": (part[row] ^ mix(pair.astype(np.uint64))).view(np.int64),
+                    "task": (core[row] ^ mix(pair.astype(np.uint64))).view(np.int64),
                     "key": key[row],
-                    "check": checks[text][row],
-                    "first": (first - offsets[text])[row].astype(np.int32),
-                    "context": pa.array(contexts, pa.binary()).take(pa.array(row)),
+                    "place": (first - offsets[text] << 32 | checks[text] << 16 | place - first)[row],
+                    "around": pa.array(around, pa.binary()).take(pa.array(row)),
                 })
 
     return run
@@ -149,9 +177,29 @@ def _repeats(
     are not given again.
     """
     count = np.diff(offsets) - length + 1
-    row = np.repeat(np.arange(len(count)), count)
+    row = np.repeat(np.arange(len(count), dtype=np.int32), count)
     start = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count) + offsets[row]
-    prefix = span_hashes(_VALUES[data], start, start + length)
+    prefix = np.empty(len(row), np.uint64)
+    for first in range(0, len(row), SUFFIXES):
+        own = start[first : first + SUFFIXES]
+        here = own[0]
+        prefix[first : first + SUFFIXES] = span_hashes(
+            _VALUES[data[here : own[-1] + length]], own - here, own - here + length
+        )
+    parts = max(1, -(-len(row) // SUFFIXES))
+    found = []
+    for part in range(parts):
+        own = np.flatnonzero(prefix % np.uint64(parts) == part) if parts > 1 else slice(None)
+        found.append(_sorted_repeats(data, offsets, keys, length, row[own], start[own], prefix[own]))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _sorted_repeats(
+    data: np.ndarray, offsets: np.ndarray, keys: np.ndarray, length: int, row: np.ndarray, start: np.ndarray, prefix: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same for some suffixes, given by their context, first byte, and the hash of their first ``length`` bytes."""
+    if not len(row):
+        return row, start, start
     order = np.argsort(prefix)
     prefix = prefix[order]
     heads = np.flatnonzero(np.insert(prefix[1:] != prefix[:-1], 0, True))
@@ -192,32 +240,42 @@ def _repeats(
 
 
 def _compare(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Compare the contexts of each task number; rows arrive sorted by it."""
+    """Compare what stands around the core of each task number; rows arrive sorted by it."""
+    size = _core_size(length)
 
     def found(rows: pa.RecordBatch) -> pa.RecordBatch:
-        texts = rows.column("context").cast(pa.large_binary())
-        offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-        data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
-        row, first, size = _repeats(data, offsets - offsets[0], rows.column("key").to_numpy(), length)
-        first = first + rows.column("first").to_numpy()[row]
-        return pa.RecordBatch.from_pydict({
-            "key": rows.column("key").take(pa.array(row)), "check": rows.column("check").take(pa.array(row)),
-            "first": first.astype(np.int32), "stop": (first + size).astype(np.int32),
-        })
+        around = rows.column("around").cast(pa.large_binary())
+        ends = np.frombuffer(around.buffers()[1], np.int64)[around.offset : around.offset + len(around) + 1]
+        task = np.ascontiguousarray(rows.column("task").to_numpy())
+        # All cores of a task are equal, so its number stands for them.
+        offsets = ends - ends[0] + np.arange(len(ends)) * size
+        place = rows.column("place").to_numpy()
+        cores, letters = offsets[:-1] + (place & 0xFFFF), task.view(np.uint8).reshape(-1, 8)
+        data = np.empty(offsets[-1], np.uint8)
+        outer = np.ones(len(data), bool)
+        for k in range(size):
+            data[cores + k] = letters[:, k % 8]
+            outer[cores + k] = False
+        data[outer] = np.frombuffer(around.buffers()[2], np.uint8)[ends[0] : ends[-1]]
+        row, first, sizes = _repeats(data, offsets, rows.column("key").to_numpy(), length)
+        spans = (place[row] & ~0xFFFF) + (first << 32) + sizes
+        return pa.RecordBatch.from_pydict({"key": rows.column("key").take(pa.array(row)), "span": spans})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size = [], 0
+        waiting, held, enough = [], 0, CHUNK_BYTES
         for batch in batches:
             waiting.append(batch)
-            size += batch.nbytes
-            if size < CHUNK_BYTES:
+            held += batch.nbytes
+            # A number that fills all that waits may go on; looking again is put off until twice as much is there.
+            if held < enough:
                 continue
             rows = pa.concat_batches(waiting)
             task = rows.column(0).to_numpy()
             whole = int(np.searchsorted(task, task[-1]))  # the last number may go on in the next batch
             if whole:
                 yield found(rows.slice(0, whole))
-            waiting, size = [rows.slice(whole)], rows.slice(whole).nbytes
+            waiting, held = [rows.slice(whole)], rows.slice(whole).nbytes
+            enough = max(CHUNK_BYTES, 2 * held)
         if waiting:
             yield found(pa.concat_batches(waiting))
 
@@ -228,18 +286,20 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Take the given spans out of each text."""
     for batch in batches:
         kept, removed, spans = [], [], []
-        for text, found in zip(batch.column(1).cast(pa.binary()), batch.column(2)):
-            raw, at, gone, runs = text.as_py() or b"", 0, 0, 0
+        for text, found in zip(batch.column(1), batch.column(2)):
+            raw, at, gone, runs, last = zlib.decompress(text.as_py()), 0, 0, 0, -1
             pieces = []
-            last = -1
             own = found.as_py() or ()
-            check = np.uint32(zlib.crc32(raw)).view(np.int32) if own else 0  # another text may have the same key
-            for span in sorted((s["first"], s["stop"]) for s in own if s["check"] == check):
-                if span[0] > last:
+            check = _check(raw) if own else 0
+            for span in sorted(own):
+                first, stop = span >> 32, (span >> 32) + (span & 0xFFFF)
+                if span >> 16 & 0xFFFF != check:
+                    continue
+                if first > last:
                     runs += 1
-                    pieces.append(raw[at : span[0]])
-                gone += max(0, span[1] - max(span[0], last, 0))
-                last = at = max(last, span[1])
+                    pieces.append(raw[at:first])
+                gone += max(0, stop - max(first, last))
+                last = at = max(last, stop)
             kept.append(b"".join([*pieces, raw[at:]]))
             removed.append(gone)
             spans.append(runs)
@@ -258,31 +318,34 @@ def without_earlier_copies(docs: DataFrame, length: int = 50, key: str = "doc_id
     Null and empty texts, and those shorter than ``length``, stay as they are. Rows that share a key take nothing from each
     other; a null key is smaller than all others. An empty table gives an empty result.
     """
+    if not 16 <= length < 1 << 15:
+        raise ValueError("the length must be from 16 to 32767 bytes")
     least = -(1 << 63)
     texts = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(least)).alias("key"), F.col(text).alias("text"))
+    packed = texts.mapInArrow(_packed, "key long, text binary")
     holders = F.lit(1) + F.coalesce(F.size("others"), F.lit(0))
     wanted = (
-        texts.mapInArrow(_parts(length), "part long, key long, others array<long>")
-        .withColumn("n", F.sum(F.when(F.col("others").isNull(), 1).otherwise(holders)).over(Window.partitionBy("part")))
+        texts.mapInArrow(_cores(length), "core long, key long, others array<long>")
+        .withColumn("n", F.sum(F.when(F.col("others").isNull(), 1).otherwise(holders)).over(Window.partitionBy("core")))
         .where("n > 1")
         .select(
             F.explode(F.concat(F.array("key"), F.coalesce("others", F.array().cast("array<long>")))).alias("key"),
-            F.named_struct(F.lit("part"), "part", F.lit("blocks"), F.ceil(F.col("n") / BLOCK_TEXTS)).alias("wanted"),
+            (F.col("core") + F.least(F.ceil(F.col("n") / BLOCK_TEXTS), F.lit((1 << BLOCK_BITS) - 1))).alias("wanted"),
         )
         .groupBy("key")
         .agg(F.collect_list("wanted").alias("wanted"))
     )
     spans = (
-        texts.join(wanted, "key", "left")
-        .mapInArrow(_contexts(length), "task long, key long, check int, first int, context binary")
+        packed.join(wanted, "key", "left")
+        .mapInArrow(_contexts(length), "task long, key long, place long, around binary")
         .repartition("task")
         .sortWithinPartitions("task")
-        .mapInArrow(_compare(length), "key long, check int, first int, stop int")
+        .mapInArrow(_compare(length), "key long, span long")
         .groupBy("key")
-        .agg(F.collect_set(F.struct("check", "first", "stop")).alias("spans"))
+        .agg(F.collect_set("span").alias("spans"))
     )
     return (
-        texts.join(spans, "key", "left")
+        packed.join(spans, "key", "left")
         .mapInArrow(_cut, "key long, kept binary, n_removed long, n_spans long")
         .select(F.when(F.col("key") != least, F.col("key")).alias(key), "kept", "n_removed", "n_spans")
     )

@@ -85,9 +85,19 @@ def expected_rest(texts, length):
     return sorted(out, key=str)
 
 
+def _repeats_in_parts_are_the_same(monkeypatch):
+    rng = np.random.default_rng(1)
+    data, offsets, keys = rng.integers(0, 2, 4000).astype(np.uint8), np.arange(0, 4001, 40), rng.integers(0, 60, 100)
+    whole = set(zip(*earlier_copies._repeats(data, offsets, keys, 12)))
+    with monkeypatch.context() as few:
+        few.setattr(earlier_copies, "SUFFIXES", 100)
+        return whole and whole == set(zip(*earlier_copies._repeats(data, offsets, keys, 12)))
+
+
 @pytest.mark.parametrize("length, block", [(50, 50_000), (20, 50_000), (50, 3)])
 def test_earlier_copies_equal_brute_force(spark, monkeypatch, length, block):
     monkeypatch.setattr(earlier_copies, "BLOCK_TEXTS", block)
+    assert _repeats_in_parts_are_the_same(monkeypatch)
     rng = random.Random(length + block)
     letters = "abcdefghij é日"
     passages = ["".join(rng.choices(letters, k=rng.randrange(length - 8, 3 * length))) for _ in range(12)]
