@@ -21,6 +21,9 @@ from callscope.llm.word_hashes import byte_values, mix, span_hashes, text_slices
 
 BUCKETS, SIZE = 1 << 17, 8
 WIDTHS, FILTERS = (1, 2, 3), 8
+#: Steps of the output layer against those of the others. All texts need the same one: steps that shrink for texts with
+#: strong words would leave the clean texts to push the output down.
+OUTPUT_STEP = 0.01
 #: Bytes of a word's beginnings that have vectors of their own.
 BEGINNINGS = (4, 5, 6)
 COMMON_WORDS = {
@@ -189,7 +192,7 @@ def train(texts: pa.Array, toxic: np.ndarray, calibrates: np.ndarray, epochs: in
             active = np.maximum(pooled, 0)
             wrong = weight[i] * (1 / (1 + np.exp(-(active @ model.output + model.offset))) - toxic[i])
             back = np.where(pooled > 0, wrong * model.output, 0).astype(np.float32)
-            model.output -= (rate * wrong * active / (1 + active @ active)).astype(np.float32)
+            model.output -= (OUTPUT_STEP * rate * wrong * active).astype(np.float32)
             model.offset -= rate * wrong
             model.biases -= rate * back
             for n, (filter_, w) in enumerate(zip(model.filters, WIDTHS)):
