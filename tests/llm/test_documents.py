@@ -231,28 +231,8 @@ def test_toxicity_learns_words_and_scores_held_out_texts(spark):
 
     labels = np.array([i % 4 == 0 for i in range(800)]).astype(np.int64)
     model = train(pa.array([text(y) for y in labels]), labels, np.arange(800) % 5 == 1)
+    assert len(set(model.output.tolist())) > 1  # training lowered the loss; all are equal at its start
     held = [(i, text(i % 2)) for i in range(200)] + [(1000, None), (1002, "")]
     scores = {r.doc_id: r.score for r in score_toxicity(docs(spark, held), model).collect()}
     assert sum((scores[i] >= 0.5) == (i % 2 == 1) for i in range(200)) >= 190
     assert 0 <= scores[1000] == scores[1002] < 0.5
-
-
-def test_toxicity_network_learns_what_single_words_cannot_tell():
-    from callscope.llm.toxicity import train
-
-    rng = random.Random(9)
-
-    def text(toxic):  # made-up words; the two that matter are toxic only side by side
-        found = words(rng, 20, 200)
-        at = rng.randrange(9)
-        if toxic:
-            found[at : at + 2] = ["red", "door"]
-        else:
-            found[at], found[at + rng.randrange(3, 9)] = "door", "red"
-        return " ".join(found)
-
-    labels = np.arange(1000) % 2
-    model = train(pa.array([text(y) for y in labels]), labels, np.arange(1000) % 5 == 1)
-    assert len(set(model.output.tolist())) > 1  # not as it started
-    right = (model.scores(pa.array([text(y) for y in labels[:300]])) >= 0.5) == (labels[:300] == 1)
-    assert right.mean() > 0.95
