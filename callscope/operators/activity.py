@@ -263,6 +263,61 @@ def peak_concurrent_calls(sessions: DataFrame, slice_seconds: int = 60) -> DataF
     )
 
 
+def agent_busy_time(sessions: DataFrame, slice_seconds: int = 3600) -> DataFrame:
+    """Per agent and start date: calls, time on at least one of them, and time on two or more at once.
+
+    A call is in progress on [started_at, ended_at) and counts wholly for its start date. Starts and ends are swept per slice
+    of time; each slice keeps how long it stood at each level, so a busy agent's day is spread over tasks, and one row a slice
+    carries the level on. The time between the last change in a slice and the first in the next one is added there.
+    """
+    agent = ["agent_company", "agent_name", "call_date"]
+    calls = sessions.where(
+        F.col("call_id").isNotNull() & F.col("agent_name").isNotNull() & (F.col("ended_at") > F.col("started_at"))
+    ).withColumn("call_date", F.to_date("started_at"))
+    ends = F.array(
+        F.struct(F.col("started_at").alias("at"), F.lit(1).alias("delta"), F.lit(1).alias("calls")),
+        F.struct(F.col("ended_at").alias("at"), F.lit(-1).alias("delta"), F.lit(0).alias("calls")),
+    )
+    changes = (
+        calls.select(*agent, F.explode(ends).alias("e"))
+        .groupBy(*agent, F.col("e.at").alias("at"))
+        .agg(F.sum("e.delta").alias("delta"), F.sum("e.calls").alias("calls"))
+        .withColumn("slice", time_bucket("at", slice_seconds))
+    )
+    in_slice = Window.partitionBy(*agent, "slice").orderBy("at")
+    levels = (
+        changes.withColumn("level", F.sum("delta").over(in_slice))
+        .withColumn("seconds", seconds_between("at", F.lead("at").over(in_slice)))
+        .groupBy(*agent, "slice", "level")
+        .agg(*[F.sum(c).alias(c) for c in ("seconds", "delta", "calls")], F.min("at").alias("first"), F.max("at").alias("last"))
+    )
+    slices = levels.groupBy(*agent, "slice").agg(
+        F.collect_list(F.struct("level", "seconds")).alias("spent"),
+        *[F.sum(c).alias(c) for c in ("delta", "calls")], F.min("first").alias("first"), F.max("last").alias("last"),
+    )
+    by_slice = Window.partitionBy(*agent).orderBy("slice")
+    before = F.coalesce(F.sum("delta").over(by_slice.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    gap = seconds_between(F.lag("last").over(by_slice), F.col("first"))
+
+    def spent_at(least: int):
+        inside = F.aggregate(
+            F.filter("spent", lambda s: (s.level + F.col("before") >= least) & s.seconds.isNotNull()),
+            F.lit(0).cast("decimal(38,6)"), lambda total, s: (total + s.seconds).cast("decimal(38,6)"),
+        )
+        return inside + F.when(F.col("before") >= least, F.coalesce("gap", F.lit(0))).otherwise(0)
+
+    return (
+        slices.withColumns({"before": before, "gap": gap})
+        .withColumns({"busy": spent_at(1), "overlap": spent_at(2)})
+        .groupBy(*agent)
+        .agg(
+            F.sum("calls").cast("long").alias("calls"),
+            F.sum("busy").cast("decimal(20,6)").alias("busy_seconds"),
+            F.sum("overlap").cast("decimal(20,6)").alias("overlap_seconds"),
+        )
+    )
+
+
 def late_events(typed_rows: DataFrame, listing: DataFrame, late_after_seconds: int = DAY_SECONDS) -> DataFrame:
     """Events whose landing file was modified more than a day after the event, per file date.
 

@@ -3,12 +3,49 @@ transcript sizes that point to truncated or oversized text."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callscope.functions import fill_unknown, safe_ratio
 
 
+def normalized_key(column: str) -> Column:
+    """Lower case, without outer spaces; NULL if nothing is left."""
+    return F.nullif(F.lower(F.trim(F.col(column))), F.lit(""))
+
+
+def repair_keys(raw: DataFrame) -> DataFrame:
+    """Raw events with ``call_id`` and ``event_type`` normalised, and ``raw_key``: the call key as it was written."""
+    return raw.withColumns({
+        "raw_key": F.col("call_id"), "call_id": normalized_key("call_id"), "event_type": normalized_key("event_type")
+    })
+
+
+def key_repairs(repaired: DataFrame) -> DataFrame:
+    """Each spelling that ``repair_keys`` changed, with its repaired key."""
+    changed = F.col("raw_key").isNotNull() & ~F.col("raw_key").eqNullSafe(F.col("call_id"))
+    return repaired.where(changed).select("raw_key", "call_id").distinct()
+
+
+def erased(events: DataFrame, company: str) -> DataFrame:
+    """Raw events without what an erasure request of ``company`` covers, and ``changed``: whether a row lost anything.
+
+    All calls with an event of the company are affected; spellings that differ in case or outer spaces name the same company
+    and the same call, and an event without a call key is a call of its own. In affected rows the transcript goes, and so does
+    the name, unless the row names another company.
+    """
+    own = F.coalesce(normalized_key("company") == F.lower(F.trim(F.lit(company))), F.lit(False))
+    affected = events.where(own).select(normalized_key("call_id").alias("_call")).where("_call is not null").distinct()
+    found = events.join(affected, normalized_key("call_id") == F.col("_call"), "left").withColumn(
+        "_hit", own | F.col("_call").isNotNull()
+    )
+    no_name = F.col("_hit") & (own | normalized_key("company").isNull())
+    changed = (F.col("_hit") & F.col("transcript").isNotNull()) | (no_name & F.col("name").isNotNull())
+    blanked = {"transcript": F.col("_hit"), "name": no_name}
+    columns = [F.when(~blanked[c], F.col(c)).alias(c) if c in blanked else c for c in events.columns]
+    return found.select(*columns, changed.alias("changed"))
+
+
 def _variants(df: DataFrame, raw: str, norm_name: str, count_name: str) -> DataFrame:
     """Normalised values with at least two raw spellings; spellings reduced map-side first."""
     norm = F.lower(F.trim(F.col(raw)))

@@ -8,6 +8,8 @@ very long calls are reduced in every task before the shuffle on call_id.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,13 +33,14 @@ def pivot_sessions(
     agent_event: str = CALL_INITIATED,
     caller_event: str = CALL_ANSWERED,
     end_event: str = CALL_ENDED,
+    keys: Sequence[str] = ("call_id",),
 ) -> DataFrame:
-    """One row per call_id (all NULL call_ids form one row) with six conditional maxima.
+    """One row per call_id (all NULL call_ids form one row), or other ``keys``, with six conditional maxima.
 
     Event types compare exactly; strings compare in binary order; NULL is ignored.
     """
     return (
-        staged.groupBy("call_id")
+        staged.groupBy(*keys)
         .agg(
             F.max(_when_type(agent_event, "timestamp")).alias("started_at"),
             F.max(_when_type(end_event, "timestamp")).alias("ended_at"),
@@ -46,7 +49,7 @@ def pivot_sessions(
             F.max(_when_type(caller_event, "name")).alias("caller_name"),
             F.max(_when_type(caller_event, "company")).alias("caller_company"),
         )
-        .select(*PIVOT_COLUMNS)
+        .select(*keys, *[c for c in PIVOT_COLUMNS if c != "call_id"])
     )
 
 

@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from callscope.operators import activity, callers
 from callscope.operators.components import company_components
 from callscope.operators.hygiene import company_name_variants as name_variants
+from callscope.operators.hygiene import key_repairs, repair_keys
 from callscope.operators.hygiene import split_call_keys as key_variants
 from callscope.operators.hygiene import transcript_lengths_by_company as transcript_sizes
+from callscope.operators.sessions import call_sessions
 from callscope.operators.staging import conflicting_duplicates as payload_conflicts
+from callscope.operators.staging import stage_events
 from callscope.plans.models import sessions, staged_events, staged_steps, typed_events
+from callscope.plans.storage import store
+from callscope.schemas import SESSION_COLUMNS
 from callscope.sources.catalog import call_events, csv_event_rows, landed_events, load
 
 
@@ -50,6 +56,11 @@ def peak_concurrent_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.peak_concurrent_calls(sessions(spark, data_dir))
 
 
+def agent_busy_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time agents spend on calls each day, and on several calls at once."""
+    return activity.agent_busy_time(sessions(spark, data_dir))
+
+
 def late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     typed = typed_events_with_file(spark, data_dir)
     return activity.late_events(typed, load(spark, data_dir, "landing_files"))
@@ -90,6 +101,22 @@ def split_call_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return key_variants(csv_event_rows(call_events(spark, data_dir)))
 
 
+def repair_broken_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejoin calls whose keys or event types were written in several ways; store the calls and the repaired keys.
+
+    ``repaired_calls`` holds the call facts with ``raw_keys``, the number of spellings a call came under (0 for the call
+    without a key); ``call_key_repairs`` maps each changed spelling to its key. Transcripts are left unread.
+    """
+    raw = landed_events(spark, data_dir).withColumn("transcript", F.lit(None).cast("string"))
+    repaired = repair_keys(raw)
+    spellings = repaired.where("call_id is not null").select("call_id", "raw_key").distinct().groupBy("call_id").agg(
+        F.count("raw_key").alias("raw_keys")
+    )
+    store(key_repairs(repaired), "call_key_repairs")
+    calls = call_sessions(stage_events(repaired)).join(spellings, "call_id", "left")
+    return store(calls.select(*SESSION_COLUMNS, F.coalesce("raw_keys", F.lit(0)).alias("raw_keys")), "repaired_calls")
+
+
 def company_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return name_variants(csv_event_rows(call_events(spark, data_dir)))
 

@@ -50,7 +50,7 @@ def in_partitions(parts: list[tuple]):
     return F.concat_ws("/", F.col(PARTITION), F.col(BUCKET).cast("string")).isin(keys)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def is_stored(spark: SparkSession, path: str) -> bool:
     """Whether the folder holds any partition; a table that cannot be read is an error, not a missing table."""
     inside = spark._jvm.org.apache.hadoop.fs.Path(path, "*=*")
     found = inside.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(inside)
@@ -95,7 +95,7 @@ def merge_staged_events(
     parts = touched_partitions(enforce_schema(batch_raw), buckets)
     if not parts:
         return parts
-    if _exists(spark, staged_path):
+    if is_stored(spark, staged_path):
         stored = read_keyed(spark, staged_path).where(in_partitions(parts)).select(*STAGED_COLUMNS)
         combined = stored.drop("rn").unionByName(batch.drop("rn"))
     else:
@@ -146,7 +146,7 @@ def replace_call_days(batch: DataFrame, path: str) -> None:
 
 def _replace_dates(rows: DataFrame, path: str, start: str, end: str) -> None:
     """Replace everything stored for key dates ``start``..``end`` with ``rows``."""
-    if _exists(rows.sparkSession, path):
+    if is_stored(rows.sparkSession, path):
         stored = read_keyed(rows.sparkSession, path).where(F.col(PARTITION).between(start, end))
         replace_stored(rows, path, PARTITION_COLS, stored)
     else:
@@ -221,7 +221,7 @@ def reload_changed_files(
         FILE_BUCKET, _file_bucket(F.col("source_file"), buckets)
     )
     due_paths = due.select(F.col("path").alias("source_file"))
-    if _exists(spark, raw_path):
+    if is_stored(spark, raw_path):
         touched = [r[0] for r in due.select(FILE_BUCKET).distinct().collect()]
         stored = spark.read.parquet(raw_path).where(F.col(FILE_BUCKET).isin(touched))
         merged = rows.unionByName(stored.join(due_paths, "source_file", "left_anti")).checkpoint(eager=True)

@@ -30,9 +30,12 @@ def write_beside(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(_beside(name))
 
 
-def swap_in(spark: SparkSession, name: str) -> DataFrame:
-    """Give the content stored by ``write_beside`` the table's name; return the table."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+def swap_in(spark: SparkSession, name: str, purge: bool = False) -> DataFrame:
+    """Give the content stored by ``write_beside`` the table's name; return the table.
+
+    With ``purge`` the old files are deleted at once, also where the file system would keep them in a trash folder.
+    """
+    spark.sql(f"DROP TABLE IF EXISTS {name}{' PURGE' if purge else ''}")
     spark.sql(f"ALTER TABLE {_beside(name)} RENAME TO {name}")
     return spark.table(name)
 
