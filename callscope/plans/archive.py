@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from callscope.schemas import RAW_COLUMNS
 from callscope.sources.catalog import csv_event_rows
 from callscope.sources.csv_files import read_landing_zone
-from callscope.sources.landing import list_landing_zone
+from callscope.sources.landing import list_landing_zone, unread_files
 from callscope.sources.scratch import ensure_checkpoint_dir
 
 RUN = "archive_run"
@@ -29,8 +29,9 @@ def archive_landing_zone(spark: SparkSession, root: str, archive: str) -> int:
 
     The landing files stay in place. A file's records are counted again in the zone and compared with the archive before the
     file enters the index; a difference is an error. Records of a run that stopped before its index was written are replaced
-    by the next run, so nothing is archived twice.
+    by the next run, so nothing is archived twice. Files that Spark hides because of their names are named in a warning.
     """
+    unread_files(spark, root)
     ensure_checkpoint_dir(spark)
     records_path, files_path = f"{archive.rstrip('/')}/records", f"{archive.rstrip('/')}/files"
     listing = list_landing_zone(spark, root).withColumnRenamed("path", "source_file")

@@ -14,6 +14,7 @@ is still reading.
 
 from __future__ import annotations
 
+import logging
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,7 @@ from callscope.operators.sessions import call_sessions
 from callscope.operators.staging import dedup_events, enforce_schema, stage_events
 from callscope.schemas import RAW_COLUMNS, SESSION_COLUMNS, STAGED_COLUMNS
 from callscope.sources.csv_files import read_event_csv
-from callscope.sources.landing import due_files, relative_path
+from callscope.sources.landing import HIDDEN_PREFIXES, due_files, relative_path
 from callscope.sources.scratch import ensure_checkpoint_dir
 from callscope.sources.tables import overwrite_partitions, replace_stored, write_partitioned
 
@@ -204,12 +205,18 @@ def reload_changed_files(
     their old ones in the raw table, which is partitioned by a hash bucket of
     the file path; keep ``buckets`` fixed for the table's lifetime. Then one
     log row per due file is appended, after the data, so a crash repeats work
-    and loses none. Unchanged files are not read. Returns the rows loaded.
+    and loses none. Unchanged files are not read. Files whose names begin with
+    ``_`` or a dot can't be read; they are named in a warning and stay due.
+    Returns the rows loaded.
     """
     ensure_checkpoint_dir(spark)
     due = due_files(listing, spark.read.parquet(manifest_path)).withColumn(
         FILE_BUCKET, _file_bucket(F.col("path"), buckets)
     ).checkpoint(eager=True)
+    hidden = F.substring_index("path", "/", -1).rlike(f"^[{''.join(HIDDEN_PREFIXES)}]")
+    if unread := [r.path for r in due.where(hidden).select("path").toLocalIterator()]:
+        logging.getLogger(__name__).warning("not loaded, as their names begin with _ or a dot: %s", ", ".join(unread))
+    due = due.where(~hidden)
     # The reader keeps the paths of its files on the driver in any case; all else is joined.
     base = _literal_path(root.rstrip("/"))
     paths = [f"{base}/{_literal_path(r.path)}" for r in due.select("path").toLocalIterator()]

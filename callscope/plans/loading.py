@@ -5,7 +5,7 @@ Every job takes its locations as arguments; nothing here names a data folder.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,17 +16,21 @@ from callscope.operators.sessions import call_sessions
 from callscope.operators.staging import stage_events
 from callscope.schemas import RAW_COLUMNS
 from callscope.sources.csv_files import read_event_csv, read_event_csv_in_order, read_landing_zone, write_csv
-from callscope.sources.landing import list_landing_zone
+from callscope.sources.landing import list_landing_zone, unread_files
 from callscope.sources.scratch import ensure_checkpoint_dir
 from callscope.sources.tables import append_table, overwrite_table, swap_in, write_beside
 
 
 @dataclass
 class LoadReport:
-    """What a load did: files read and rows written (rows is None when nothing was written)."""
+    """What a load did: files read and rows written (rows is None when nothing was written).
+
+    ``unread`` names the files and folders that no scan reads because their names begin with ``_`` or a dot.
+    """
 
     files: int
     rows: int | None
+    unread: list[str] = field(default_factory=list)
 
 
 def ingest_landing_zone(spark: SparkSession, root: str, raw_table: str) -> LoadReport:
@@ -35,13 +39,13 @@ def ingest_landing_zone(spark: SparkSession, root: str, raw_table: str) -> LoadR
     With no matching file the table is left as it is and 0 files are reported.
     The row count is observed while writing, so the data is read once.
     """
-    files = list_landing_zone(spark, root).count()
+    files, unread = list_landing_zone(spark, root).count(), unread_files(spark, root)
     if files == 0:
-        return LoadReport(files=0, rows=None)
+        return LoadReport(files=0, rows=None, unread=unread)
     loaded = Observation("landing_load")
     rows = read_landing_zone(spark, root).select(*RAW_COLUMNS).observe(loaded, F.count(F.lit(1)).alias("rows"))
     overwrite_table(rows, raw_table)
-    return LoadReport(files=files, rows=int(loaded.get["rows"]))
+    return LoadReport(files=files, rows=int(loaded.get["rows"]), unread=unread)
 
 
 def append_csv_upload(spark: SparkSession, csv_path: str, raw_table: str) -> DataFrame:

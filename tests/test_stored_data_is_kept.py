@@ -11,7 +11,7 @@ from callscope.functions import parse_event_time
 from callscope.operators.reports import call_kpis, distinct_companies
 from callscope.plans import analysis, staging
 from callscope.plans.incremental import backfill_date_range, merge_staged_events, reload_changed_files, upsert_call_facts
-from callscope.plans.loading import build_call_marts
+from callscope.plans.loading import build_call_marts, ingest_landing_zone
 from callscope.plans.models import sessions
 from callscope.plans.reporting import store_dashboard
 from callscope.sources import tables
@@ -160,3 +160,17 @@ def test_the_whole_dashboard_is_stored(spark):
     for part in ("lengths_by_company", "lengths_by_caller", "hangups", "counts"):
         stored = spark.table(f"callscope.dashboard_{part}")
         assert [r.caller_company for r in stored.collect()] == ["Beta"]
+
+
+def test_files_with_hidden_names_are_reported_and_stay_due(spark, scratch):
+    zone, manifest, raw = f"{scratch}/zone", f"{scratch}/manifest", f"{scratch}/raw"
+    paths = ["a.csv", "_b.csv", "x/.c.csv", "_d/e.csv"]
+    for path in paths:
+        write(f"{zone}/{path}", HEADER + f"t,{path},n,call_initiated,x,co\n")
+    tables.ensure_database(spark, "hidden", f"{scratch}/db")
+    report = ingest_landing_zone(spark, zone, "hidden.raw")
+    assert (report.files, report.rows, sorted(report.unread)) == (1, 1, ["_b.csv", "_d", "x/.c.csv"])
+    listing = spark.createDataFrame([(p, dt.datetime(2026, 3, 2)) for p in paths], "path string, modified_at timestamp_ntz")
+    spark.createDataFrame([], "path string, modified_at timestamp_ntz, loaded_at timestamp_ntz").write.parquet(manifest)
+    assert {r.call_id for r in reload_changed_files(spark, zone, listing, manifest, raw).collect()} == {"a.csv", "_d/e.csv"}
+    assert {r.path for r in spark.read.parquet(manifest).collect()} == {"a.csv", "_d/e.csv"}
