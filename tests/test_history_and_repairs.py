@@ -13,10 +13,11 @@ from callscope.operators.sessions import call_sessions
 from callscope.operators.staging import stage_events
 from callscope.plans.analysis import repair_broken_calls
 from callscope.plans.archive import archive_landing_zone, read_archive
+from callscope.plans.document_calls import build_json_call_mart
 from callscope.plans.erasure import erase_company_data
 from callscope.plans.history import call_fact_history, update_call_history
 from callscope.plans.models import sessions
-from callscope.schemas import RAW_COLUMNS, SESSION_COLUMNS
+from callscope.schemas import CALL_DOCUMENT_SCHEMA, RAW_COLUMNS, SESSION_COLUMNS
 from callscope.sources import tables
 
 RAW = ", ".join(f"{c} string" for c in RAW_COLUMNS)
@@ -151,3 +152,19 @@ def test_busy_time_equals_a_count_of_every_second(spark):
     want = {(*k, n, len(s), sum(v > 1 for v in s.values())) for k, (n, s) in expected.items()}
     for size in (7, 3600, 10**7):
         assert {tuple(r) for r in agent_busy_time(table, size).collect()} == want
+
+
+def test_calls_of_documents_ignore_order_and_repeats(spark, scratch):
+    tables.ensure_database(spark, "document_calls", f"{scratch}/db")
+    first = [("Ann", "call_initiated", "x", "Co"), ("Zed", "call_initiated", "x", None), None, ("Bo", "call_answered", "x", "Di")]
+    given = [
+        ("2026-03-02T10:00:00+02:00", "c1", first), ("2026-03-02 09:00:00", "c1", [("Cy", "call_ended", None, None)]),
+        ("n/a", "c2", None), ("n/a", "c3", []), ("2026-03-02T10:00:00Z", None, first),
+    ]
+    documents = spark.createDataFrame(given * 2, CALL_DOCUMENT_SCHEMA)
+    found = build_json_call_mart(documents, "document_calls.calls", "document_calls.rejects")
+    assert rows(found) == [
+        ("c1", DAY + dt.timedelta(hours=9), "Zed", "Co", "Bo", "Di", 4, True),
+        ("c2", None, None, None, None, None, 0, False), ("c3", None, None, None, None, None, 0, False),
+    ]
+    assert spark.table("document_calls.rejects").count() == 2
