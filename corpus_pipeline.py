@@ -38,7 +38,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take each source by its weight; a document may come up to three times or not at all."""
-    return emitted(mix_sources(docs)).select(*docs.columns)
+    # Columns of the documents that are called like those the mix adds go by other names meanwhile.
+    other = {c: f"_kept_{c}" for c in docs.columns if c in ("size", "source_size", "target", "copies")}
+    mixed = emitted(mix_sources(docs.withColumnsRenamed(other)))
+    return mixed.withColumnsRenamed({new: old for old, new in other.items()}).select(*docs.columns)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
