@@ -14,8 +14,10 @@ from callscope.operators.hygiene import transcript_lengths_by_company as transcr
 from callscope.operators.sessions import call_sessions
 from callscope.operators.staging import conflicting_duplicates as payload_conflicts
 from callscope.operators.staging import stage_events
+from callscope.operators.transcripts import transcript_word_trends as word_trends
+from callscope.plans import document_calls
 from callscope.plans.models import sessions, staged_events, staged_steps, typed_events
-from callscope.plans.storage import store
+from callscope.plans.storage import job_database, store
 from callscope.schemas import SESSION_COLUMNS
 from callscope.sources.catalog import call_events, csv_event_rows, landed_events, load
 
@@ -129,5 +131,15 @@ def transcript_lengths_by_company(spark: SparkSession, data_dir: str) -> DataFra
     return transcript_sizes(staged_events(spark, data_dir))
 
 
+def transcript_word_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New topics and problems: how many calls speak of each word in a week, against the week before."""
+    return word_trends(staged_events(spark, data_dir), sessions(spark, data_dir))
+
+
+def export_call_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export all calls as JSON documents with their conversations, for tools that work on whole calls."""
+    return document_calls.export_call_documents(staged_events(spark, data_dir), f"`{job_database(spark)}`.`call_documents`")
+
+
 def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.redelivered_files(landed_events(spark, data_dir, keep=("record_no", "source_file")))

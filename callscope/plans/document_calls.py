@@ -1,4 +1,4 @@
-"""Publish calls that arrive as JSON documents, one row per call."""
+"""Calls as JSON documents: publish those that arrive so, one row per call, and export staged calls."""
 
 from __future__ import annotations
 
@@ -38,3 +38,26 @@ def build_json_call_mart(documents: DataFrame, calls_table: str, rejects_table:
     """Store the calls of all documents, and the documents without a call key as rejects; both replace earlier ones."""
     overwrite_table(documents.where("call_id is null"), rejects_table)
     return overwrite_table(document_calls(documents), calls_table)
+
+
+def conversations(staged: DataFrame) -> DataFrame:
+    """One document per call key: its earliest event time as text, and its events in order of time, those without one last.
+
+    Fractions of a second are dropped from the text. Events without a call key are left out. A document holds its whole
+    call, so all events of one call meet in one task.
+    """
+    said = F.struct("name", "event_type", "transcript", "company")
+    event = F.struct(F.col("timestamp").isNull().alias("untimed"), F.col("timestamp").alias("at"), said.alias("said"))
+    first = F.substring(F.min("timestamp").cast("string"), 1, 19)
+    return staged.where("call_id is not null").groupBy("call_id").agg(
+        F.concat(F.translate(first, " ", "T"), F.lit("Z")).alias("timestamp"),
+        F.transform(F.sort_array(F.collect_list(event)), lambda e: e.said).alias("events"),
+    ).select("timestamp", "call_id", "events")
+
+
+def export_call_documents(staged: DataFrame, table: str) -> DataFrame:
+    """Write every call as one JSON document, a line each, in the files of ``table``; return them as read back.
+
+    An earlier export stays until the new one is complete, and is then replaced.
+    """
+    return overwrite_table(conversations(staged), table, file_format="json")

@@ -24,9 +24,9 @@ def _beside(name: str) -> str:
     return f"{name[:-1]}__new`" if name.endswith("`") else f"{name}__new"
 
 
-def write_beside(df: DataFrame, name: str) -> DataFrame:
+def write_beside(df: DataFrame, name: str, file_format: str = "parquet") -> DataFrame:
     """Store ``df`` as the next content of table ``name``, which stays as it is until ``swap_in``."""
-    df.write.mode("overwrite").format("parquet").saveAsTable(_beside(name))
+    df.write.mode("overwrite").format(file_format).saveAsTable(_beside(name))
     return df.sparkSession.table(_beside(name))
 
 
@@ -40,12 +40,12 @@ def swap_in(spark: SparkSession, name: str, purge: bool = False) -> DataFrame:
     return spark.table(name)
 
 
-def overwrite_table(df: DataFrame, name: str) -> DataFrame:
+def overwrite_table(df: DataFrame, name: str, file_format: str = "parquet") -> DataFrame:
     """Replace the table's content with ``df``; return the stored table.
 
     The new content is written beside the table and takes its name when complete, so a failed write changes nothing.
     """
-    write_beside(df, name)
+    write_beside(df, name, file_format)
     return swap_in(df.sparkSession, name)
 
 
