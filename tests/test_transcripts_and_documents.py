@@ -2,9 +2,9 @@
 
 import datetime as dt
 import random
-import re
 
 import pytest
+import regex
 
 from callscope.operators.transcripts import transcript_word_trends
 from callscope.plans.document_calls import export_call_documents
@@ -54,7 +54,7 @@ def test_word_trends_compare_with_the_calendar_week_before(spark, events):
         if r.call_id and starts.get(r.call_id) and r.transcript is not None:
             at = starts[r.call_id].date()
             week = said.setdefault(at - dt.timedelta(days=at.weekday()), {})
-            week.setdefault(r.call_id, set()).update(re.findall(r"[^\W\d_]+", r.transcript.lower()))
+            week.setdefault(r.call_id, set()).update(regex.findall(r"[\p{L}\p{M}]+", r.transcript.lower()))
     expected = {}
     for week, calls in said.items():
         before = said.get(week - dt.timedelta(days=7))
