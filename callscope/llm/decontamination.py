@@ -70,11 +70,11 @@ def benchmark_overlaps(
 
     Returns a row per document and item: the two keys, ``windows`` (places in the document where a window of
     ``span`` words agrees with the item in at least ``least_equal`` of its words) and ``first_word`` (the first
-    such place). Where several items hold the same window, it counts for the one with the smallest key.
+    such place). Where several items hold the same window, it counts for each of them.
 
     Benchmark items of fewer than ``span`` words are sought by their whole text; those under ``shortest`` words
-    are left out, because they occur by chance. Case and punctuation don't count. Null or empty texts match
-    nothing; documents without a key are reported together under null. Other columns are ignored.
+    are left out, because they occur by chance; set it to 1 to seek all. Case and punctuation don't count. Null or
+    empty texts match nothing; documents without a key are reported together under null. Other columns are ignored.
     """
     documents = docs.select(F.col(key).alias("_key"), words_of(F.col(text)).alias("_words"))
     items = benchmark.select(F.col(item).alias("_item"), words_of(F.col(item_text)).alias("_words")).where(
@@ -89,12 +89,17 @@ def benchmark_overlaps(
         # One row for each different window, seed and shift, however many items repeat the window.
         windows = (
             _at_each_word(whole, length, length, ["_item"])
-            .select("_item", F.slice("_words", F.col("at") + 1, length).alias("passage"), F.explode(F.array(*[
+            .select(F.slice("_words", F.col("at") + 1, length).alias("passage"), F.explode(F.array(*[
                 F.struct(_hash(F.col("at") + shift, n, places).alias("seed"), F.lit(shift).alias("shift"))
                 for n, places, shift in shifts
             ])).alias("_seed"))
-            .groupBy("_seed.seed", "_seed.shift", "passage")
-            .agg(F.min("_item").alias("_item"))
+            .select("_seed.seed", "_seed.shift", "passage")
+            .distinct()
+        )
+        holders = (
+            _at_each_word(whole, length, length, ["_item"])
+            .select("_item", F.slice("_words", F.col("at") + 1, length).alias("passage"))
+            .distinct()
         )
         distinct = windows.select("seed").distinct()
         hits = _at_each_word(documents, length, min(places[-1] for places in seeds) + 1, ["_key"]).select(
@@ -112,8 +117,10 @@ def benchmark_overlaps(
         verified = (
             hits.join(windows, "seed")
             .where((begin >= 0) & (F.size(window) == length) & (equal >= length * least_equal))
-            .select("_key", "_item", begin.alias("at"))
+            .select("_key", "passage", begin.alias("at"))
             .distinct()
+            .join(holders, "passage")
+            .select("_key", "_item", "at")
         )
         found = verified if found is None else found.unionByName(verified)
     return (

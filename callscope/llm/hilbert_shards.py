@@ -70,6 +70,23 @@ def hilbert_index(cells: DataFrame, columns: Sequence[str], bits: int, name: str
     return cells.withColumn(name, index).drop("_turn", *columns)
 
 
+def shared_by_group(rows: DataFrame, group: str, columns: Sequence[str], first_by: str, parts: int = 16) -> DataFrame:
+    """Add ``group_<column>`` for each column: its value in the row of the same ``group`` that has the least ``first_by``.
+
+    So all rows of a group get the same place on a curve through these columns. Rows with equal ``first_by`` are told
+    apart by the columns' values; null comes first. Rows without a group keep their own values. Only groups of several
+    rows are joined, each in ``parts`` parts, so a very large group is spread over tasks.
+    """
+    first = F.min(F.struct(first_by, F.struct(*columns).alias("values")))["values"]
+    several = rows.groupBy(group).agg(F.count("*").alias("_n"), first.alias("_first")).where("_n > 1")
+    several = several.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))).drop("_n")
+    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(first_by), F.lit(parts)).cast("int"))
+    return dealt.join(several, [group, "_part"], "left").select(
+        *rows.columns,
+        *[F.when(F.col("_first").isNull(), F.col(c)).otherwise(F.col(f"_first.{c}")).alias(f"group_{c}") for c in columns],
+    )
+
+
 def hilbert_shards(
     rows: DataFrame, dimensions: Sequence[str], shards: int = 8, bits: int = 4, order: Sequence[str] = ()
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from callscope.llm.decontamination import benchmark_overlaps
 from callscope.llm.earlier_copies import without_earlier_copies
 from callscope.llm.exact_search import top_k
-from callscope.llm.hilbert_shards import hilbert_shards
+from callscope.llm.hilbert_shards import hilbert_shards, shared_by_group
 from callscope.llm.importance_sample import importance_sample
 from callscope.llm.main_text import extract_main_text
 from callscope.llm.near_duplicates import near_duplicates
@@ -30,14 +30,19 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents in 8 shards of equal row counts, close in language, source and size."""
+    """All documents in 8 shards of equal row counts, close in language, source and size.
+
+    Equal texts follow each other wherever they come from, so only the seven borders between shards can part them.
+    """
     text = F.coalesce("text", F.lit(""))
     rows = load(spark, data_dir, "documents").select(
         "doc_id", "lang", "source",
         (F.octet_length(text) + F.lit(1)).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.unhex(F.sha2(text, 256)).alias("digest"),
     )
-    return hilbert_shards(rows, ["lang", "source", "size"], shards=8, order=["text_crc32", "doc_id"]).select(
+    rows = shared_by_group(rows, "digest", ["lang", "source"], first_by="doc_id")
+    return hilbert_shards(rows, ["group_lang", "group_source", "size"], shards=8, order=["digest", "doc_id"]).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "curve", "lang", "source",
     )

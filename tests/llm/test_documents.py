@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from callscope.llm import decontamination
 from callscope.llm.decontamination import benchmark_overlaps
-from callscope.llm.hilbert_shards import hilbert_index, hilbert_shards
+from callscope.llm.hilbert_shards import hilbert_index, hilbert_shards, shared_by_group
 from callscope.llm.near_duplicates import near_duplicates
 from callscope.llm.repeated_passages import without_repeated_passages
 from callscope.llm.source_mix import emitted, mix_sources
@@ -118,6 +118,16 @@ def test_decontamination_finds_every_window_with_enough_equal_words(spark):
         assert found[i] == (len(equal), equal[0])
 
 
+def test_decontamination_reports_every_item_that_holds_a_window(spark):
+    shared, own = words(random.Random(9), 20), words(random.Random(10), 20)
+    benchmark = spark.createDataFrame(
+        [("a", " ".join(shared)), ("b", " ".join(shared)), ("c", " ".join(own + shared)), ("d", " ".join(own))],
+        "item_id string, text string",
+    )
+    found = benchmark_overlaps(docs(spark, [(1, " ".join(["start", *shared, "end"]))]), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, "a"), (1, "b"), (1, "c")}
+
+
 def test_repeated_passages_keep_their_first_place(spark):
     rng = random.Random(4)
 
@@ -176,6 +186,22 @@ def test_shards_are_equal_and_gapless(spark):
     assert hilbert_shards(rows.limit(0), ["source", "size"]).count() == 0
 
 
+def test_only_shard_borders_part_rows_of_one_group(spark):
+    rows = spark.range(1000).select(
+        F.when(F.col("id") % 9 > 0, F.col("id").cast("string")).alias("key"),
+        F.when(F.col("id") < 300, "hot").when(F.col("id") < 980, (F.col("id") % 40).cast("string")).alias("group"),
+        F.concat(F.lit("s"), F.col("id") % 5).alias("source"),
+    )
+    placed = shared_by_group(rows, "group", ["source"], first_by="key")
+    assert placed.count() == 1000 and placed.where("group is null").where("source <> group_source").count() == 0
+    groups = placed.where("group is not null").groupBy("group").agg(F.count_distinct("group_source").alias("n"))
+    assert groups.where("n <> 1").count() == 0
+    found = hilbert_shards(placed, ["group_source"], shards=8, order=["group", "key"])
+    parted = found.where("group is not null").groupBy("group").agg(F.min("shard").alias("a"), F.max("shard").alias("b"))
+    assert parted.where("a < b").count() <= 7
+    assert shared_by_group(rows.limit(0), "group", ["source"], first_by="key").count() == 0
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(5)
     rows = [(i, " ".join(words(rng, rng.randrange(1, 60))), rng.choice(["a", "b", "b", "c", None]), "x", 1) for i in range(3000)]
