@@ -97,10 +97,10 @@ def hilbert_shards(
     follow ``order``, then the dimensions. Nulls share the lowest cell. Rows that are equal in all these columns
     take their slots in any order. An empty table gives an empty result.
 
-    Pass the columns that the shards need, not whole texts: the rows are stored once.
+    Pass the columns that the shards need, not whole texts: the rows are stored twice, as given and in order.
     """
     ensure_checkpoint_dir(rows.sparkSession)
-    rows = rows.drop("curve", "shard", "slot")
+    rows = rows.drop("curve", "shard", "slot").checkpoint()
     numbers = _ordered_numbers(rows, dimensions)
     shares = [i / (1 << bits) for i in range(1, 1 << bits)]
     cuts = rows.agg(*[F.percentile_approx(n, shares, 10_000).alias(f"c{i}") for i, n in enumerate(numbers)]).first()
