@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import numpy as np
@@ -23,25 +24,34 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset(
-    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q rb rp rt ruby s samp "
+    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark nobr q rb rp rt ruby s samp "
     "small span strike strong sub sup time tt u var wbr".split()
 )
-#: Elements that never hold article text.
-_ASIDE = frozenset(
-    "head title nav footer aside form script style noscript template iframe object svg canvas audio video button select "
-    "textarea dialog menu".split()
+#: Elements without readable text. They may stand within a sentence and don't part it.
+_HIDDEN = frozenset(
+    "script style noscript template iframe object svg canvas audio video button select textarea label datalist".split()
 )
+#: Elements that never hold article text.
+_ASIDE = frozenset("head title nav footer aside dialog menu legend".split())
 _ASIDE_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alertdialog alert menu menubar".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-#: Words in class names and ids that mark such parts. Headings are often named after their titles, so their names don't
-#: count; a part of an article that is named so is left out only if its tag paths speak against it, too.
-_ASIDE_NAMES = re.compile(
-    r"(?:^|[^a-z])(?:ads?|adverts?|advertisements?|advertising|adsense|adbox|sponsor(?:ed|s)?|promos?|promotions?|banners?|"
-    r"side-?bars?|menus?|nav|navbar|navigation|breadcrumbs?|pagination|pager|footer|masthead|site-?header|page-?header|top-?bar|"
-    r"cookies?|consent|gdpr|notices?|notifications?|alerts?|disclaimer|pop-?ups?|modal|overlay|comments?|commentlist|respond|replies|"
-    r"disqus|shar(?:e|ing)|social|related|recommended|newsletter|subscri(?:be|ption)|sign-?up|log-?in|search|widgets?|tags?-?list)"
-    r"(?:$|[^a-z])"
+#: Words of class names and ids that mark such parts, and words that may stand beside them. A name with any other word,
+#: such as "has-sidebar" or "related-work", says nothing.
+_COMMENT_WORDS = frozenset("comment comments commentlist respond replies disqus".split())
+_ASIDE_WORDS = _COMMENT_WORDS | frozenset(
+    "ad ads advert adverts advertisement advertisements advertising adsense adbox sponsor sponsored sponsors promo promos "
+    "promotion promotions banner banners sidebar sidebars menu menus nav navbar navigation breadcrumb breadcrumbs pagination "
+    "pager footer masthead topbar cookie cookies consent gdpr notice notices notification notifications alert alerts disclaimer "
+    "popup popups modal overlay share sharing social related recommended newsletter subscribe subscription signup login search "
+    "widget widgets taglist".split()
 )
+_BESIDE_WORDS = frozenset(
+    "area articles bar block body bottom box buttons card center column container content form global group header holder icons "
+    "inline inner items left links list main message middle outer page panel posts primary reader right row secondary section "
+    "site slot text thread top unit user wrap wrapper".split()
+)
+_JOINED = {"side bar": "sidebar", "top bar": "topbar", "pop up": "popup", "sign up": "signup", "log in": "login", "tag list": "taglist",
+           "site header": "masthead", "page header": "masthead"}
 #: An opening tag ends these open elements.
 _CLOSES = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
@@ -53,12 +63,32 @@ _PUNCTUATION = re.compile(r"[.,;:!?…،。、！？]")
 _HELD = 0.9
 
 
+@lru_cache(10_000)
+def _purpose(names: str) -> str:
+    """What class names or an id say of an element: ``comments``, ``aside`` or nothing."""
+    found = ""
+    for name in names.split():
+        plain = " ".join(re.findall("[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", name).lower()))
+        for parts, joined in _JOINED.items():
+            plain = plain.replace(parts, joined)
+        words = set(plain.split())
+        if words & _ASIDE_WORDS and words <= _ASIDE_WORDS | _BESIDE_WORDS:
+            if words & _COMMENT_WORDS:
+                return "comments"
+            found = "aside"
+    return found
+
+
 @dataclass(eq=False)
 class _Element:
+    """``purpose`` is ``never`` for parts that can't hold the article, ``aside`` or ``comments`` for those that may surround it."""
+
     tag: str
     parent: _Element | None
-    aside: bool
     path: str
+    hidden: bool = False
+    in_article: bool = False
+    purpose: str = ""
     doubtful: _Element | None = None
 
 
@@ -77,80 +107,111 @@ class _Page(HTMLParser):
 
     def __post_init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.stack = [_Element("", None, False, "")]
+        self.stack = [_Element("", None, "")]
         self.parts: list[str] = []
         self.linked = 0
 
     def flush(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            element = next(e for e in reversed(self.stack) if e.tag not in _INLINE)
-            if not any(e.aside for e in self.stack[-1:]):
-                self.blocks.append(_Block(element, text, min(self.linked, len(text))))
+            element = next(e for e in reversed(self.stack) if e.tag not in _INLINE and not e.hidden)
+            self.blocks.append(_Block(element, text, min(self.linked, len(text))))
         self.parts.clear()
         self.linked = 0
 
-    def pop_to(self, index: int) -> None:
-        self.flush()
-        del self.stack[index:]
-
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag == "br":
-            self.parts.append(" ")
+        parent = self.stack[-1]
         if tag in _VOID:
-            if tag == "hr":
+            if tag == "br":
+                self.parts.append(" ")
+            elif tag == "hr" and not parent.hidden:
                 self.flush()
             return
-        if tag not in _INLINE:
-            self.flush()
-            closes = _CLOSES.get(tag, set()) | {"p"}
-            for i in range(len(self.stack) - 1, 0, -1):
-                if self.stack[i].tag in closes:
-                    self.pop_to(i)
-                    break
-                if self.stack[i].tag in _SCOPES:
-                    break
+        if parent.hidden or tag in _HIDDEN or tag in _INLINE:
+            hidden = parent.hidden or tag in _HIDDEN
+            self.stack.append(_Element(tag, parent, parent.path, hidden, parent.in_article, "", parent.doubtful))
+            return
+        self.flush()
+        closes = _CLOSES.get(tag, set()) | {"p"}
+        for i in range(len(self.stack) - 1, 0, -1):
+            if self.stack[i].tag in closes:
+                del self.stack[i:]
+                break
+            if self.stack[i].tag in _SCOPES:
+                break
         parent, given = self.stack[-1], dict(attrs)
-        names = f"{given.get('class') or ''} {given.get('id') or ''}".strip()
-        named = (
-            tag not in ("html", "body", "article", "main", *_HEADINGS)
-            and not (tag in _INLINE and any(e.tag in _HEADINGS for e in self.stack))
-            and bool(_ASIDE_NAMES.search(re.sub(r"(?<=[a-z])(?=[A-Z])", "-", names).lower()))
-        )
-        part = tag not in _INLINE and any(e.tag in ("article", "main") for e in self.stack)
-        aside = (
-            parent.aside
-            or tag in _ASIDE
-            or (given.get("role") or "").lower() in _ASIDE_ROLES
-            or (tag == "header" and not any(e.tag in ("article", "main") for e in self.stack))
-            or (named and not part)
-        )
-        if aside != parent.aside:
-            self.flush()
-        element = _Element(tag, parent, aside, f"{parent.path}/{tag}" if tag not in _INLINE else parent.path, parent.doubtful)
-        if named and part and not element.doubtful:
-            element.doubtful = element
+        element = _Element(tag, parent, f"{parent.path}/{tag}", False, parent.in_article, "", parent.doubtful)
         self.stack.append(element)
+        if tag in _ASIDE:
+            element.purpose = "never"
+        elif tag in ("article", "main"):
+            element.in_article = True
+        elif tag == "form" or (given.get("role") or "").lower() in _ASIDE_ROLES or (tag == "header" and not parent.in_article):
+            element.purpose = "aside"
+        elif tag not in ("html", "body", *_HEADINGS):
+            element.purpose, by_id = _purpose(given.get("class") or ""), _purpose(given.get("id") or "")
+            if by_id == "comments" or not parent.in_article:
+                element.purpose = element.purpose or by_id
+            elif by_id and not element.purpose and not element.doubtful:
+                element.doubtful = element  # ids within an article may come from the titles of its sections
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _VOID:
             return
         for i in range(len(self.stack) - 1, 0, -1):
-            if self.stack[i].tag == tag:
-                if tag in _INLINE and self.stack[i].aside == (self.stack[i].parent or self.stack[0]).aside:
-                    del self.stack[i:]
-                else:
-                    self.pop_to(i)
+            element = self.stack[i]
+            if element.tag == tag:
+                if tag not in _INLINE and not element.hidden:
+                    self.flush()
+                del self.stack[i:]
                 return
-            if tag in _INLINE and self.stack[i].tag not in _INLINE:
+            if (tag in _INLINE or tag in _HIDDEN) and element.tag not in _INLINE and not element.hidden:
                 return  # the block that it was opened in is closed
 
     def handle_data(self, data: str) -> None:
+        if self.stack[-1].hidden:
+            return
         self.parts.append(data)
         if any(e.tag == "a" for e in self.stack[-4:]):
             self.linked += len(data.strip())
 
 
+def _without_other_parts(blocks: list[_Block]) -> list[_Block]:
+    """Leave out parts of other purposes.
+
+    A form, or an element whose name speaks against it, stays if most of the page's text is in it, as it then surrounds
+    the article. Comments and adverts can be longer than the article, so parts other than forms must hold the main
+    heading, too, if there is one.
+    """
+    never: dict[_Element | None, bool] = {None: False}
+    dropped: dict[_Element | None, bool] = {None: False}
+    held: dict[_Element, int] = defaultdict(int)
+    titles: dict[_Element, int] = defaultdict(int)
+
+    def spread(found: dict[_Element | None, bool], element: _Element, test: Callable[[_Element], bool]) -> bool:
+        chain = []
+        while element not in found:
+            chain.append(element)
+            element = element.parent
+        for e in reversed(chain):
+            found[e] = found[e.parent] or test(e)
+        return found[chain[0] if chain else element]
+
+    blocks = [b for b in blocks if not spread(never, b.element, lambda e: e.purpose == "never")]
+    for b in blocks:
+        element = b.element
+        while element:
+            held[element] += len(b.text)
+            titles[element] += b.element.tag == "h1"
+            root, element = element, element.parent
+
+    def other(e: _Element) -> bool:
+        around = held[e] > held[root] / 2 and (e.tag == "form" or titles[e] > 0 or not titles[root])
+        return bool(e.purpose) and not around
+
+    return [b for b in blocks if not spread(dropped, b.element, other)]
+
+
 def _content(blocks: list[_Block]) -> np.ndarray:
     """Which blocks are content by the ratios of their tag paths."""
     text, marks, count = defaultdict(float), defaultdict(float), defaultdict(int)
@@ -184,7 +245,7 @@ def main_text(html: str | None) -> str:
     page.feed(html)
     page.close()
     page.flush()
-    blocks = _without_asides(page.blocks)
+    blocks = _without_asides(_without_other_parts(page.blocks))
     if not blocks:
         return ""
     content = _content(blocks)
