@@ -2,8 +2,10 @@
 
 Candidates lie in blocks, each with a posting list for every dimension. A query adds its weight times the postings of
 its non-zero dimensions into a dense array of scores, one slot for each candidate of the block; the best of it are
-selected by partition, and the blocks' lists are merged. Every query meets every block, so nothing is missed; both
-sides are packed into blocks first, so only blocks are joined, not rows.
+selected by partition, and the blocks' lists are merged. Every query meets every block, so nothing is missed.
+
+A task holds one block at a time and lets the queries stream past it. So candidates are shuffled once, and queries once
+for each block.
 """
 
 from __future__ import annotations
@@ -15,23 +17,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-CANDIDATES_PER_BLOCK = 20_000
-QUERIES_PER_BLOCK = 500
-
+#: A block of candidates with 64 dimensions takes about 100 MB in its task.
+CANDIDATES_PER_BLOCK = 100_000
+QUERIES_AT_ONCE = 500
 
-def _blocks(vectors: DataFrame, rows_per_block: int, name: str) -> tuple[DataFrame, int]:
-    """Pack (key, values) rows into blocks of about ``rows_per_block``: their number and one array of structs."""
-    count = max(1, -(-vectors.count() // rows_per_block))
-    block = F.pmod(F.xxhash64("key", "values"), F.lit(count)).cast("int")
-    return vectors.groupBy(block.alias(name)).agg(F.collect_list(F.struct("key", "values")).alias(f"{name}_rows")), count
 
-
-def _unpack(rows: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _unpack(keys: np.ndarray, values: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Keys in ascending order, and row, dimension and weight of all non-zero components."""
-    keys = rows.field("key").to_numpy(zero_copy_only=False)
     order = np.argsort(keys, kind="stable")
-    rows = rows.take(pa.array(order))
-    values = rows.field("values")
+    values = values.take(pa.array(order))
     sizes = values.value_lengths().to_numpy(zero_copy_only=False)
     flat = values.flatten().to_numpy(zero_copy_only=False)
     row = np.repeat(np.arange(len(sizes)), sizes)
@@ -40,36 +34,65 @@ def _unpack(rows: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     return keys[order], row[used], dimension[used], flat[used]
 
 
+class _Postings:
+    """The candidates of one block, by dimension."""
+
+    def __init__(self, rows: list[pa.RecordBatch]) -> None:
+        table = pa.Table.from_batches(rows).combine_chunks()
+        values = table["values"].chunk(0)
+        self.keys, row, dimension, weight = _unpack(table["key"].to_numpy(), values)
+        by_dimension = np.argsort(dimension, kind="stable")
+        self.starts = np.searchsorted(dimension[by_dimension], np.arange(dimension.max(initial=-1) + 2))
+        self.row, self.weight = row[by_dimension], weight[by_dimension]
+
+    def best(self, own: int, dimensions: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Keys and scores of the ``k`` best candidates with another key than ``own``; among equals the smaller keys."""
+        scores = np.zeros(len(self.keys), np.int64)
+        for d, w in zip(dimensions, weights):
+            if d < len(self.starts) - 1:
+                posting = slice(self.starts[d], self.starts[d + 1])
+                scores[self.row[posting]] += w * self.weight[posting]
+        best = np.flatnonzero(self.keys != own)
+        if len(best) > k:
+            kept = scores[best]
+            least = np.partition(kept, len(kept) - k)[len(kept) - k]
+            above = best[kept > least]
+            best = np.concatenate((above, best[kept == least][: k - len(above)]))
+        return self.keys[best], scores[best]
+
+
 def _search(k: int):
+    """Rows come sorted by block, the candidates of each before the queries."""
     schema = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, rows, postings = None, [], None
         for batch in batches:
-            for queries, candidates in zip(batch.column("query_block_rows"), batch.column("block_rows")):
-                query_keys, query_row, query_dimension, query_weight = _unpack(queries.values)
-                keys, row, dimension, weight = _unpack(candidates.values)
-                by_dimension = np.argsort(dimension, kind="stable")
-                starts = np.searchsorted(dimension[by_dimension], np.arange(dimension.max(initial=-1) + 2))
-                row, weight = row[by_dimension], weight[by_dimension]
-                bounds = np.searchsorted(query_row, np.arange(len(query_keys) + 1))
-                found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-                for q, own in enumerate(query_keys):
-                    scores = np.zeros(len(keys), np.int64)
-                    for t in range(bounds[q], bounds[q + 1]):
-                        d = query_dimension[t]
-                        if d < len(starts) - 1:
-                            posting = slice(starts[d], starts[d + 1])
-                            scores[row[posting]] += query_weight[t] * weight[posting]
-                    # The query's own row goes; among equal scores the smaller key stays in front.
-                    others = np.flatnonzero(keys != own)
-                    best = others
-                    if len(others) > k:
-                        kept = scores[others]
-                        least = np.partition(kept, len(kept) - k)[len(kept) - k]
-                        above = others[kept > least]
-                        best = np.concatenate((above, others[kept == least][: k - len(above)]))
-                    found.append((np.full(len(best), own), keys[best], scores[best]))
-                yield pa.record_batch([pa.array(np.concatenate(c).astype(np.int64)) for c in zip(*found)], schema)
+            kind = batch.column("block").to_numpy().astype(np.int64) * 2 + batch.column("is_query").to_numpy(zero_copy_only=False)
+            cuts = [0, *(np.flatnonzero(np.diff(kind)) + 1), len(kind)]
+            for begin, end in zip(cuts, cuts[1:]):
+                if begin == end:
+                    continue
+                if kind[begin] // 2 != block:
+                    block, rows, postings = kind[begin] // 2, [], None
+                part = batch.slice(begin, end - begin)
+                if kind[begin] % 2 == 0:
+                    rows.append(part.select(["key", "values"]))
+                    continue
+                if not rows and postings is None:
+                    continue  # no candidate fell into this block
+                if postings is None:
+                    postings, rows = _Postings(rows), []
+                for at in range(0, len(part), QUERIES_AT_ONCE):
+                    some = part.slice(at, QUERIES_AT_ONCE)
+                    keys, row, dimension, weight = _unpack(some.column("key").to_numpy(), some.column("values"))
+                    bounds = np.searchsorted(row, np.arange(len(keys) + 1))
+                    found = []
+                    for q, own in enumerate(keys):
+                        used = slice(bounds[q], bounds[q + 1])
+                        best, scores = postings.best(own, dimension[used], weight[used], k)
+                        found.append((np.full(len(best), own), best, scores))
+                    yield pa.record_batch([pa.array(np.concatenate(c).astype(np.int64)) for c in zip(*found)], schema)
 
     return run
 
@@ -80,19 +103,28 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, key: str = "vec_id"
     ``values`` are arrays of long weights; a shorter array counts as filled up with 0. Returns ``query_id``, ``rank``
     from 1, ``vec_id`` and ``score``, by falling score, ties by the smaller key. Rows without a key, without values or
     with a null among them take no part. Rows that repeat a key are all candidates, but never for their own key; a
-    repeated query counts once. Without queries or candidates the result is empty.
+    repeated query counts once, with its least values. Without queries or candidates the result is empty.
     """
     whole = vectors.where(
         F.col(key).isNotNull() & F.col(values).isNotNull() & ~F.exists(values, lambda v: v.isNull())
     )
-    rows = whole.select(F.col(key).cast("long").alias("key"), F.col(values).alias("values"))
-    queries = whole.where(is_query).select(F.col(key).cast("long").alias("key"), F.col(values).alias("values"))
-    candidates, count = _blocks(rows, CANDIDATES_PER_BLOCK, "block")
-    query_blocks, _ = _blocks(queries.dropDuplicates(["key"]), QUERIES_PER_BLOCK, "query_block")
-    pairs = query_blocks.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(count - 1)))).join(candidates, "block")
+    # Of rows that are equal in key and values, no more than k can be among the best.
+    rows = (
+        whole.groupBy(F.col(key).cast("long").alias("key"), F.col(values).alias("values"))
+        .agg(F.count("*").alias("n"))
+        .select("key", "values", F.explode(F.sequence(F.lit(1), F.least("n", F.lit(k)))).alias("n"))
+    )
+    queries = whole.where(is_query).groupBy(F.col(key).cast("long").alias("key")).agg(F.min(values).alias("values"))
+    tasks = vectors.sparkSession.sparkContext.defaultParallelism
+    total = whole.count()
+    blocks = max(1, -(-total // CANDIDATES_PER_BLOCK), min(2 * tasks, total // 1000))
+    block = F.pmod(F.xxhash64("key", "values", "n"), F.lit(blocks)).cast("int")
+    meetings = rows.select(block.alias("block"), F.lit(False).alias("is_query"), "key", "values").unionByName(
+        queries.select(F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), F.lit(True).alias("is_query"), "key", "values")
+    )
     found = (
-        pairs.select("query_block_rows", "block_rows")
-        .repartition(F.rand(0))
+        meetings.repartition(blocks, "block")
+        .sortWithinPartitions("block", "is_query")
         .mapInArrow(_search(k), "query_id long, vec_id long, score long")
     )
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from callscope.llm.exact_search import top_k
@@ -66,11 +67,44 @@ def test_page_text_keeps_parts_named_after_their_titles():
     assert main_text(page).split("\n\n") == ["Title", *text[:2], "Search algorithms", text[2], "Related work", *text[3:]]
 
 
+ARTICLE = [
+    "How rivers move",
+    "A river carries sand, gravel and mud; where it slows down, it drops them again.",
+    "See the survey of 1911, which was the first, for more.",
+    "Over the years, the outer bank is worn away, and the inner one grows.",
+]
+#: Made up for the test: a comment longer than the article.
+COMMENT = "I have lived by this river for years, and I can tell you, it does move; nobody believed me, though. " * 6
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+@pytest.mark.parametrize(
+    "outer",
+    ["<div class='has-sidebar'>{}</div>", "<div class='page with-top-bar'>{}</div>", "<div id='content' class='sidebar'>{}</div>",
+     "<form action='/all'><input name='state'>{}<label>Your name</label><select><option>one</option></select></form>"],
+)
+def test_page_text_is_exactly_the_article_in_common_layouts(tag, outer):
+    title, first, second, third = ARTICLE
+    body = (
+        f"<{tag}><h1>{title}</h1><p>{first}</p><div class='ad-banner'><p>Buy boots, the best ones, now; they are cheap this week.</p></div>"
+        f"<p>See the <a class='related' href='/s'>survey</a> of 1911,<script>var a;</script> which was the <svg><title>x</title></svg>first, "
+        f"for more.</p><div class='notice'><p>We use cookies, as others do; by reading on, you agree to that.</p></div><p>{third}</p>"
+        f"<section class='comments'><h2>Comments</h2><p>{COMMENT}</p></section></{tag}>"
+    )
+    page = f"<html><body><nav><a href='/'>Home</a></nav>{outer.format(body)}<footer>Imprint</footer></body></html>"
+    assert main_text(page).split("\n\n") == ARTICLE
+
+
+def test_page_text_is_the_article_even_if_an_advert_is_longer():
+    page = f"<body><div class='ad'>{COMMENT}</div><article><h1>Short news</h1><p><b>Short news<br></article></body>"
+    assert main_text(page) == "Short news\n\nShort news"
+
+
 def test_exact_search_equals_brute_force(spark, monkeypatch):
     from callscope.llm import exact_search
 
     monkeypatch.setattr(exact_search, "CANDIDATES_PER_BLOCK", 37)
-    monkeypatch.setattr(exact_search, "QUERIES_PER_BLOCK", 3)
+    monkeypatch.setattr(exact_search, "QUERIES_AT_ONCE", 3)
     rng = random.Random(1)
     vectors = {i: [rng.choice([-2, 0, 0, 1, 3]) for _ in range(6)] for i in range(200)}
     rows = [*vectors.items(), (500, None), (520, [1, None]), (None, [1] * 6)]
@@ -81,4 +115,9 @@ def test_exact_search_equals_brute_force(spark, monkeypatch):
         scored = sorted((-sum(a * b for a, b in zip(vectors[q], v)), i) for i, v in vectors.items() if i != q)
         expected |= {(q, n): (i, -s) for n, (s, i) in enumerate(scored[:7], 1)}
     assert found == expected
+    repeated = table.union(spark.createDataFrame([(7, vectors[7])] * 50, table.schema))
+    best = top_k(repeated, F.col("vec_id") == 7, k=3).collect()
+    assert len(best) == 3 and all(r.vec_id != 7 for r in best)
+    everything = [r.vec_id for r in top_k(repeated, F.col("vec_id") == 20, k=300).collect()]
+    assert everything.count(7) == 51 and len(everything) == 249
     assert top_k(table.limit(0), F.col("vec_id") % 20 == 0).count() == 0
