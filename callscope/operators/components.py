@@ -1,10 +1,6 @@
 """Connected components of the company graph linked by calls.
 
-Nodes are (role, company) pairs; each call with both companies links its
-caller node to its agent node. Labels (the smallest company text reachable)
-spread along edges by repeated joins until no label changes. The edge list is
-reduced to distinct company pairs first, and each round's labels are
-checkpointed so the plan does not grow with the number of rounds.
+Nodes are (company, role) pairs; each call with both companies links its caller node to its agent node.
 """
 
 from __future__ import annotations
@@ -12,60 +8,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callscope.sources.scratch import ensure_checkpoint_dir
+from callscope.operators.graph import connected_components
 
 
-def company_components(sessions: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def company_components(sessions: DataFrame) -> DataFrame:
     """One row per linked node: role, company, component (smallest company) and component size.
 
-    Labels are whole nodes ordered by (company, role), so two components whose
-    smallest company text is equal still get their own label and size.
+    Nodes are ordered by company, then role, so two components whose smallest
+    company text is equal still get their own size.
     """
-    ensure_checkpoint_dir(sessions.sparkSession)
-    pairs = (
-        sessions.where(F.col("caller_company").isNotNull() & F.col("agent_company").isNotNull())
-        .select(
-            F.struct(F.lit("caller").alias("role"), F.col("caller_company").alias("company")).alias("a"),
-            F.struct(F.lit("agent").alias("role"), F.col("agent_company").alias("company")).alias("b"),
-        )
-        .distinct()
+    links = sessions.where(F.col("caller_company").isNotNull() & F.col("agent_company").isNotNull()).select(
+        F.struct(F.col("caller_company").alias("company"), F.lit("caller").alias("role")).alias("a"),
+        F.struct(F.col("agent_company").alias("company"), F.lit("agent").alias("role")).alias("b"),
     )
-    edges = (
-        pairs.select(F.col("a").alias("src"), F.col("b").alias("dst"))
-        .unionByName(pairs.select(F.col("b").alias("src"), F.col("a").alias("dst")))
-        .checkpoint(eager=True)
-    )
-    labels = (
-        edges.select(F.col("src").alias("node"))
-        .distinct()
-        .select("node", F.struct(F.col("node.company").alias("company"), F.col("node.role").alias("role")).alias("label"))
-        .checkpoint(eager=True)
-    )
-    for _ in range(max_rounds):
-        offers = (
-            edges.join(labels.withColumnRenamed("node", "src"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.min("label").alias("offer"))
-        )
-        updated = (
-            labels.join(offers, "node", "left")
-            .select(
-                "node",
-                F.least("label", F.coalesce("offer", "label")).alias("label"),
-                (F.coalesce(F.col("offer") < F.col("label"), F.lit(False))).alias("_changed"),
-            )
-            .checkpoint(eager=True)
-        )
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.select("node", "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"company components did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(
-        F.col("node.role").alias("role"),
-        F.col("node.company").alias("company"),
-        F.col("label.company").alias("component"),
-        F.col("size").cast("long").alias("size"),
+    nodes = connected_components(links)
+    sizes = nodes.groupBy("component").agg(F.count("*").alias("size"))
+    return nodes.join(sizes, "component").select(
+        F.col("node.role").alias("role"), F.col("node.company").alias("company"), F.col("component.company").alias("component"), "size"
     )
