@@ -1,6 +1,7 @@
 """Remove passages that stand in more than one place of a collection.
 
-Sentences end at ``.``, ``!`` or ``?`` before white space, or at a line break. From each sentence on, and up to each
+Sentences end at ``.``, ``!`` or ``?`` before white space. Line breaks end none, so a copy whose lines are wrapped at
+another width has the same sentences. From each sentence on, and up to each
 sentence, the shortest run of several sentences that has enough words is hashed. In long sentences, runs of just enough
 words also begin at words that are chosen by their neighbours alone, so that a passage is found wherever it begins and
 ends. Hashes that occur again anywhere mark repeated passages; the first place, by key and position, keeps its text, and
@@ -36,8 +37,6 @@ def _sentences(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     first, last = word_spans(data, offsets)
     words = span_hashes(byte_values(data), first, last + 1)
     ends = np.isin(data[last], np.frombuffer(b".!?", np.uint8))
-    breaks = np.concatenate(([0], np.cumsum(data == 10)))
-    ends[:-1] |= breaks[first[1:]] > breaks[last[:-1]]
     of_text = np.searchsorted(first, offsets)
     ends[(of_text[1:] - 1)[np.diff(of_text) > 0]] = True
     return words, first, np.concatenate(([0], np.flatnonzero(ends) + 1)), of_text

@@ -3,6 +3,7 @@
 import itertools
 import random
 import re
+import textwrap
 import zlib
 
 import numpy as np
@@ -162,6 +163,20 @@ def test_repeated_passages_may_begin_within_a_sentence(spark):
     assert 20 <= len(got[500].text.split()) < 100
 
 
+def test_repeated_passages_are_found_whatever_their_line_breaks(spark):
+    rng = random.Random(6)
+    texts, passages = [], {}
+    for i in range(0, 100, 2):
+        passage = [w + rng.choice(["", "", "", "", "."]) for w in words(rng, 60, 10**9)]
+        passages[i + 1] = set(passage)
+        for k, width in ((i, 10**6), (i + 1, rng.choice([20, 40, 72]))):
+            before, after = (" ".join(words(rng, 30, 10**9)) for _ in range(2))
+            texts.append((k, before + ".\n" + textwrap.fill(" ".join(passage), width) + rng.choice(["\n\n", " "]) + after))
+    got = {r.doc_id: r.text.split() for r in without_repeated_passages(docs(spark, texts)).collect()}
+    assert got.keys() == passages.keys()
+    assert all(len(passages[k] - set(left)) >= 22 for k, left in got.items())
+
+
 @pytest.mark.parametrize("bits, dimensions", [(2, 3), (4, 2)])
 def test_hilbert_neighbours_differ_by_one_step(spark, bits, dimensions):
     names = [f"d{i}" for i in range(dimensions)]
