@@ -189,6 +189,23 @@ def _literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def replace_files(rows: DataFrame, files: DataFrame, raw_path: str, buckets: int = FILE_BUCKETS) -> None:
+    """Put ``rows`` in place of all that the raw table holds of ``files``, which are named in ``source_file``.
+
+    Only the hash buckets of these files are read and written; keep ``buckets`` fixed for the table's lifetime.
+    """
+    spark = rows.sparkSession
+    ensure_checkpoint_dir(spark)
+    rows = rows.withColumn(FILE_BUCKET, _file_bucket(F.col("source_file"), buckets))
+    if is_stored(spark, raw_path):
+        touched = files.select(_file_bucket(F.col("source_file"), buckets)).distinct().collect()
+        stored = spark.read.parquet(raw_path).where(F.col(FILE_BUCKET).isin([r[0] for r in touched]))
+        merged = rows.unionByName(stored.join(files, "source_file", "left_anti")).checkpoint(eager=True)
+        replace_stored(merged, raw_path, [FILE_BUCKET], stored)
+    else:
+        write_partitioned(rows, raw_path, [FILE_BUCKET])
+
+
 def reload_changed_files(
     spark: SparkSession,
     root: str,
@@ -224,18 +241,11 @@ def reload_changed_files(
     if not paths:
         return spark.createDataFrame([], columns)
     source = relative_path(F.col("_metadata.file_path"), root)
-    rows = read_event_csv(spark, paths).withColumn("source_file", source).withColumn(
-        FILE_BUCKET, _file_bucket(F.col("source_file"), buckets)
-    )
     due_paths = due.select(F.col("path").alias("source_file"))
-    if is_stored(spark, raw_path):
-        touched = [r[0] for r in due.select(FILE_BUCKET).distinct().collect()]
-        stored = spark.read.parquet(raw_path).where(F.col(FILE_BUCKET).isin(touched))
-        merged = rows.unionByName(stored.join(due_paths, "source_file", "left_anti")).checkpoint(eager=True)
-        replace_stored(merged, raw_path, [FILE_BUCKET], stored)
-    else:
-        write_partitioned(rows, raw_path, [FILE_BUCKET])
+    replace_files(read_event_csv(spark, paths).withColumn("source_file", source), due_paths, raw_path, buckets)
     stamp = F.current_timestamp().cast("timestamp_ntz") if loaded_at is None else F.lit(loaded_at).cast("timestamp_ntz")
     due.select("path", "modified_at", stamp.alias("loaded_at")).write.mode("append").parquet(manifest_path)
-    loaded = spark.read.schema(columns).parquet(raw_path).join(due_paths, "source_file", "left_semi")
+    touched = [r[0] for r in due.select(FILE_BUCKET).distinct().collect()]
+    stored = spark.read.schema(columns).parquet(raw_path).where(F.col(FILE_BUCKET).isin(touched))
+    loaded = stored.join(due_paths, "source_file", "left_semi")
     return loaded.select(*columns.names)
