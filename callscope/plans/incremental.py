@@ -246,6 +246,7 @@ def reload_changed_files(
     stamp = F.current_timestamp().cast("timestamp_ntz") if loaded_at is None else F.lit(loaded_at).cast("timestamp_ntz")
     due.select("path", "modified_at", stamp.alias("loaded_at")).write.mode("append").parquet(manifest_path)
     touched = [r[0] for r in due.select(FILE_BUCKET).distinct().collect()]
-    stored = spark.read.schema(columns).parquet(raw_path).where(F.col(FILE_BUCKET).isin(touched))
+    with_bucket = T.StructType([*columns, T.StructField(FILE_BUCKET, T.IntegerType())])
+    stored = spark.read.schema(with_bucket).parquet(raw_path).where(F.col(FILE_BUCKET).isin(touched))
     loaded = stored.join(due_paths, "source_file", "left_semi")
     return loaded.select(*columns.names)
