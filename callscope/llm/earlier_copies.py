@@ -31,10 +31,17 @@ from callscope.llm.word_hashes import mix, span_hashes, text_slices
 BLOCK_TEXTS = 10_000
 #: A core's hash leaves its lowest bits free for the number of blocks.
 BLOCK_BITS = 12
+#: Cores are counted by the upper 40 bits of their hashes, as the count's rows are a large part of what is shuffled. Where two
+#: cores share these, more is compared than needed; the comparison itself goes by whole hashes.
+COUNTED = np.uint64((1 << 64) - (1 << 24))
+#: Cores that a task brings together before they are shuffled.
+CORES_AT_ONCE = 500_000
 #: Suffixes are sorted for about so many bytes of text at once.
 CHUNK_BYTES = 2_000_000
 #: More suffixes than this are sorted in several parts; suffixes with the same first ``length`` bytes stay together.
 SUFFIXES = 400_000
+#: Suffixes whose first bytes are hashed at once.
+HASHED_SUFFIXES = 50_000
 
 _VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93))
 _LOW = np.uint64(0xFFFFFFFF)
@@ -76,7 +83,7 @@ def _filed(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarr
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compress each text by itself, as texts are the larger part of what is shuffled."""
     for batch in batches:
-        texts = [zlib.compress(text.as_py() or b"", 1) for text in batch.column(1).cast(pa.binary())]
+        texts = [zlib.compress(text.as_py() or b"", 4) for text in batch.column(1).cast(pa.binary())]
         yield pa.RecordBatch.from_pydict({"key": batch.column(0), "text": pa.array(texts, pa.binary())})
 
 
@@ -90,23 +97,31 @@ def _check(text: bytes) -> int:
 
 
 def _cores(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The cores of all texts: each with a document that holds it, and the others of the same slice."""
+    """The cores of all texts: each with a document that holds it, and the others that a task finds beside it."""
+
+    def together(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        core, key = map(np.concatenate, zip(*found))
+        order = np.lexsort((key, core))
+        core, key = core[order], key[order]
+        new = np.insert(core[1:] != core[:-1], 0, True)[: len(core)]
+        other = ~new & np.insert(key[1:] != key[:-1], 0, True)[: len(core)]
+        bounds = np.concatenate(([0], np.cumsum(other)))[np.append(np.flatnonzero(new), len(core))].astype(np.int32)
+        others = pa.ListArray.from_arrays(pa.array(bounds), pa.array(key[other]), mask=pa.array(bounds[1:] == bounds[:-1]))
+        return pa.RecordBatch.from_pydict({"core": core[new].view(np.int64), "key": key[new], "others": others})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, held = [], 0
         for batch in batches:
             keys = batch.column(0).to_numpy(zero_copy_only=False)
             for begin, end, data, offsets in text_slices(batch.column(1)):
                 core, text, _, _, _ = _filed(data, offsets, length)
-                key = keys[begin:end][text]
-                order = np.lexsort((key, core))
-                core, key = core[order], key[order]
-                new = np.insert(core[1:] != core[:-1], 0, True)[: len(core)]
-                other = ~new & np.insert(key[1:] != key[:-1], 0, True)[: len(core)]
-                bounds = np.concatenate(([0], np.cumsum(other)))[np.append(np.flatnonzero(new), len(core))].astype(np.int32)
-                others = pa.ListArray.from_arrays(
-                    pa.array(bounds), pa.array(key[other]), mask=pa.array(bounds[1:] == bounds[:-1])
-                )
-                yield pa.RecordBatch.from_pydict({"core": core[new].view(np.int64), "key": key[new], "others": others})
+                found.append((core & COUNTED, keys[begin:end][text]))
+                held += len(core)
+                if held >= CORES_AT_ONCE:
+                    yield together(found)
+                    found, held = [], 0
+        if found:
+            yield together(found)
 
     return run
 
@@ -126,7 +141,7 @@ def _contexts(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
                 of_text = mix(np.arange(1, end - begin + 1, dtype=np.uint64)) & ~low
                 asked = np.sort(asked ^ np.repeat(of_text, lists.value_lengths().fill_null(0).to_numpy()))
                 core, text, first, last, place = _filed(data, offsets, length)
-                tag = core ^ of_text[text]
+                tag = core & COUNTED ^ of_text[text]
                 found = asked[np.minimum(np.searchsorted(asked, tag), len(asked) - 1)]
                 hit = np.flatnonzero(found & ~low == tag)
                 core, text, first, last, place = (x[hit] for x in (core, text, first, last, place))
@@ -180,10 +195,10 @@ def _repeats(
     row = np.repeat(np.arange(len(count), dtype=np.int32), count)
     start = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count) + offsets[row]
     prefix = np.empty(len(row), np.uint64)
-    for first in range(0, len(row), SUFFIXES):
-        own = start[first : first + SUFFIXES]
+    for first in range(0, len(row), HASHED_SUFFIXES):
+        own = start[first : first + HASHED_SUFFIXES]
         here = own[0]
-        prefix[first : first + SUFFIXES] = span_hashes(
+        prefix[first : first + HASHED_SUFFIXES] = span_hashes(
             _VALUES[data[here : own[-1] + length]], own - here, own - here + length
         )
     parts = max(1, -(-len(row) // SUFFIXES))

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text hashed at once; a longer text is hashed by itself.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 500_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
@@ -73,7 +73,7 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = _SPA
 
 def span_hashes(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     """Hashes of the runs ``values[start:stop]``."""
-    powers, inverse = _powers(1 << max(21, len(values).bit_length()))
+    powers, inverse = _powers(1 << max(SLICE_BYTES.bit_length(), len(values).bit_length()))
     total = np.concatenate(([np.uint64(0)], np.cumsum(values * powers[: len(values)])))
     return mix((total[stops] - total[starts]) * inverse[starts])
 

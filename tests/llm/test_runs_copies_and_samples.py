@@ -7,6 +7,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from callscope.llm import earlier_copies, queries
@@ -118,6 +119,20 @@ def test_earlier_copies_equal_brute_force(spark, monkeypatch, length, block):
     assert got == expected_rest(texts, length)
 
 
+def test_cores_are_counted_by_short_hashes_and_compared_by_whole_ones(spark, monkeypatch):
+    rng = random.Random(4)
+    texts = [(i, "".join(rng.choices("abcdef", k=300))) for i in range(40)]
+    texts += [(100 + i, text[i : i + 120] + text[200:]) for i, text in texts]
+    batch = pa.RecordBatch.from_pydict({"key": [i for i, _ in texts], "text": [t for _, t in texts]})
+    (cores,) = earlier_copies._cores(50)(iter([batch, batch]))
+    counted = cores.column("core").to_numpy().view(np.uint64)
+    assert len(set(counted.tolist())) == len(counted) > 500 and not (counted << np.uint64(40)).any()
+    monkeypatch.setattr(earlier_copies, "COUNTED", np.uint64(0xFC << 56))  # most cores share theirs with others
+    found = without_earlier_copies(docs(spark, texts)).collect()
+    got = sorted(((r.doc_id is None, r.doc_id, bytes(r.kept), r.n_removed, r.n_spans) for r in found), key=str)
+    assert got == expected_rest(texts, 50)
+
+
 def test_earlier_copies_of_nothing(spark):
     assert without_earlier_copies(docs(spark, [])).count() == 0
     assert [bytes(r.kept) for r in without_earlier_copies(docs(spark, [(1, "short")])).collect()] == [b"short"]
