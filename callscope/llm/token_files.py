@@ -162,7 +162,7 @@ def _encoder(tokenizer_file: str) -> _WordEncoder:
     return _WordEncoder(tokenizer_file)
 
 
-def _batches(texts: pa.Array, size: int = 8_000_000) -> Iterator[tuple[int, pa.Array]]:
+def _batches(texts: pa.Array, size: int = 2_000_000) -> Iterator[tuple[int, pa.Array]]:
     """Runs of texts of about ``size`` bytes, with the first row of each."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
     first = 0

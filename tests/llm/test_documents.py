@@ -261,6 +261,21 @@ def test_token_files_give_back_every_id(spark, scratch):
         start += len(ids)
 
 
+def test_scoring_needs_little_memory_beside_the_texts():
+    import tracemalloc
+
+    from callscope.llm.toxicity import train
+
+    model = train(pa.array([], pa.string()), np.empty(0, np.int64), np.empty(0, bool))
+    texts = pa.array(["some plain words about nothing " * 60] * 2000)
+    tracemalloc.start()
+    try:
+        assert len(model.scores(texts)) == 2000
+        assert tracemalloc.get_traced_memory()[1] < 50_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_toxicity_learns_words_and_scores_held_out_texts(spark):
     from callscope.llm.toxicity import score_toxicity, train
 
