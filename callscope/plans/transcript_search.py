@@ -1,13 +1,18 @@
 """Find calls by what was said in them, from a stored index of all words.
 
-The index's folder holds two tables: ``words`` (each word with its place, in buckets by word) and ``updates`` (events that were
-indexed after the first time, with the time of their batch). An event that is indexed again replaces its earlier words.
+The index's folder holds two tables: ``words`` (each word with its place, in a folder for each batch of events) and ``updates``
+(events that were indexed after the first time, with the time of their batch). An event that is indexed again replaces its
+earlier words. The words of a file are sorted in long stretches, so a search skips all pages that lack its words.
 """
 
 from __future__ import annotations
 
 import time
+from collections.abc import Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +23,9 @@ from callscope.sources.scratch import work_dir
 
 #: Everything between two words; words are runs of letters, combining marks and decimal digits.
 BETWEEN_WORDS = r"[^\p{L}\p{M}\p{Nd}]+"
-WORD_BUCKETS = 64
+PLACES = "word string, call_id string, timestamp timestamp_ntz, place int"
+#: So many words are sorted at once; a task holds no more of them in memory.
+SORTED_WORDS = 1_000_000
 SEARCHES = ("charged twice", "delivery address", "ending in 42")
 
 
@@ -26,8 +33,37 @@ def _words(text: str) -> Column:
     return F.filter(F.split(F.lower(text), BETWEEN_WORDS), lambda w: w != "")
 
 
-def _bucket(word: str) -> Column:
-    return F.pmod(F.xxhash64(word), F.lit(WORD_BUCKETS)).cast("int")
+def _sorted_places(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words of these events with their places, sorted by word and event."""
+    events = pa.Table.from_batches(batches).sort_by([(c, "ascending") for c in EVENT_KEY]).combine_chunks()
+    lists = pa.concat_arrays(events["words"].chunks)
+    event = pc.list_parent_indices(lists).to_numpy()
+    place = np.arange(len(event)) - np.searchsorted(event, event)
+    words = lists.flatten().dictionary_encode()
+    rank = np.argsort(pc.sort_indices(words.dictionary).to_numpy())
+    order = np.argsort(rank[words.indices.to_numpy()], kind="stable")
+    for start in range(0, len(order), 50_000):
+        part = order[start:start + 50_000]
+        keys = events.select(EVENT_KEY).take(event[part]).combine_chunks()
+        columns = [words.take(part).dictionary_decode(), *[pa.concat_arrays(keys[c].chunks) for c in EVENT_KEY]]
+        yield pa.record_batch([*columns, pa.array(place[part], pa.int32())], names=["word", *EVENT_KEY, "place"])
+
+
+def _places(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, n = [], 0
+    for batch in batches:
+        held.append(batch)
+        n += pc.sum(pc.list_value_length(batch["words"])).as_py() or 0
+        if n >= SORTED_WORDS:
+            yield from _sorted_places(held)
+            held, n = [], 0
+    if n:
+        yield from _sorted_places(held)
+
+
+def word_places(events: DataFrame) -> DataFrame:
+    """Each word of each event with its place from 0; every task sorts the words of its own events, so none are shuffled."""
+    return events.select(*EVENT_KEY, _words("transcript").alias("words")).mapInArrow(_places, PLACES)
 
 
 def index_transcripts(staged: DataFrame, folder: str) -> None:
@@ -38,31 +74,26 @@ def index_transcripts(staged: DataFrame, folder: str) -> None:
     """
     spark = staged.sparkSession
     words_path, updates_path = (f"{folder.rstrip('/')}/{t}" for t in ("words", "updates"))
-    events = staged.where("call_id is not null").withColumn("batch", F.lit(time.time_ns()))
+    events, batch = staged.where("call_id is not null"), time.time_ns()
     if is_stored(spark, words_path):
-        events.select(*EVENT_KEY, "batch").write.mode("append").partitionBy("batch").parquet(updates_path)
-    words = events.select(*EVENT_KEY, "batch", F.posexplode(_words("transcript")).alias("place", "word"))
-    words = words.withColumn("word_bucket", _bucket("word"))
-    # Large buckets, those of common words, stay split over several tasks.
-    words.hint("rebalance", F.col("word_bucket")).sortWithinPartitions("word_bucket", "word").write.mode("append").partitionBy(
-        "word_bucket"
-    ).parquet(words_path)
+        events.select(*EVENT_KEY).write.parquet(f"{updates_path}/batch={batch}")
+    # Neighbouring rows have similar keys, which this compression makes much smaller than the default does.
+    word_places(events).write.option("compression", "zstd").parquet(f"{words_path}/batch={batch}")
 
 
 def search_transcripts(spark: SparkSession, folder: str, searches: tuple[str, ...]) -> DataFrame:
     """Per search and call, the places where the search's words follow one another, and the earliest time of such an event.
 
     Case, punctuation and line breaks don't count; part of a word is no hit. A search without words finds nothing. Only the
-    buckets of the searched words are read.
+    parts of the index that may hold the searched words are read.
     """
     asked = spark.createDataFrame([(s,) for s in dict.fromkeys(searches)], "search string").withColumn("all", _words("search"))
     asked = asked.select("search", F.size("all").alias("length"), F.posexplode("all").alias("nth", "word"))
-    wanted = asked.select("word", _bucket("word").alias("bucket")).distinct().collect()
+    wanted = [r.word for r in asked.select("word").distinct().collect()]
     if not wanted or not is_stored(spark, f"{folder.rstrip('/')}/words"):
         return spark.createDataFrame([], "search string, call_id string, hits long, first_said_at timestamp_ntz")
-    words = spark.read.parquet(f"{folder.rstrip('/')}/words").where(
-        F.col("word_bucket").isin([r.bucket for r in wanted]) & F.col("word").isin([r.word for r in wanted])
-    )
+    stored = spark.read.schema(f"{PLACES}, batch long").parquet(f"{folder.rstrip('/')}/words")
+    words = stored.where(F.col("word").isin(wanted))
     # The searches are the caller's few phrases. Words of one hit agree in the place where the phrase begins.
     found = (
         words.join(F.broadcast(asked), "word")

@@ -4,11 +4,13 @@ import datetime as dt
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import regex
 
 from callscope.operators.sessions import call_sessions
 from callscope.operators.staging import stage_events
+from callscope.plans import transcript_search
 from callscope.plans.retraction import TABLES, land_files, withdraw_files
 from callscope.plans.star_schema import publish_star_schema
 from callscope.plans.transcript_search import index_transcripts, search_transcripts
@@ -96,6 +98,23 @@ def test_phrases_are_found_from_the_index_alone(spark, scratch):
         assert found() == expected()
 
 
+def test_words_are_sorted_where_their_events_are(spark, monkeypatch):
+    at = dt.datetime(2026, 3, 2)
+    rows = [("b", at, "no yes no"), ("a", None, None), ("a", at, ""), ("c", at, "Yes, no"), ("a", at, "no")]
+    events = spark.createDataFrame(rows, "call_id string, timestamp timestamp_ntz, transcript string")
+    wanted = [("no", "a", 0), ("no", "b", 0), ("no", "b", 2), ("no", "c", 1), ("yes", "b", 1), ("yes", "c", 0)]
+    places = transcript_search.word_places(events.coalesce(1))
+    assert [(r.word, r.call_id, r.place) for r in places.collect()] == wanted
+    assert "Exchange" not in places._jdf.queryExecution().executedPlan().toString()
+    # Few words at once: the stretches end after the events "b" and "c".
+    monkeypatch.setattr(transcript_search, "SORTED_WORDS", 2)
+    said = [("b", ["no", "yes", "no"]), ("c", ["yes", "no"]), ("a", ["no"])]
+    batches = [pa.record_batch([[c], pa.array([at], pa.timestamp("us")), [w]], names=["call_id", "timestamp", "words"])
+               for c, w in said]
+    found = [(r["word"], r["call_id"]) for b in transcript_search._places(batches) for r in b.to_pylist()]
+    assert found == [("no", "b"), ("no", "b"), ("yes", "b"), ("no", "c"), ("yes", "c"), ("no", "a")]
+
+
 @pytest.mark.parametrize("gone", [["f1", "f3"], ["f0", "f1", "f2", "f3"], ["absent"]])
 def test_withdrawn_files_leave_no_trace_and_can_land_again(spark, scratch, gone):
     rng = random.Random(10)
