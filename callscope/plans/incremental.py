@@ -7,9 +7,9 @@ touches only its calls' (date, bucket) partitions: those are merged or
 recomputed and replaced with a dynamic partition overwrite, and every other
 partition stays as stored. A late event therefore rewrites one bucket of one
 date, not the whole date. Size ``buckets`` so a partition holds about a
-gigabyte, and keep it fixed for the table's lifetime. Merged results are
-checkpointed before the overwrite, because a job must not overwrite files it
-is still reading.
+gigabyte, and keep it fixed for the table's lifetime. Results that were merged
+with stored rows are checkpointed before the overwrite, because a job must not
+overwrite files it is still reading.
 """
 
 from __future__ import annotations
@@ -92,16 +92,16 @@ def merge_staged_events(
     several batches, gives the same table. Returns the touched partitions.
     """
     ensure_checkpoint_dir(spark)
-    batch = stage_events(batch_raw)
-    parts = touched_partitions(enforce_schema(batch_raw), buckets)
+    batch = enforce_schema(batch_raw)
+    parts = touched_partitions(batch, buckets)
     if not parts:
         return parts
     if is_stored(spark, staged_path):
         stored = read_keyed(spark, staged_path).where(in_partitions(parts)).select(*STAGED_COLUMNS)
-        combined = stored.drop("rn").unionByName(batch.drop("rn"))
+        # One pass removes the repeats within the batch as well as those between it and the table.
+        merged = with_partition(dedup_events(stored.drop("rn").unionByName(batch)), buckets).checkpoint(eager=True)
     else:
-        combined = batch.drop("rn")
-    merged = with_partition(dedup_events(combined), buckets).checkpoint(eager=True)
+        merged = with_partition(dedup_events(batch), buckets)
     overwrite_partitions(merged, staged_path, PARTITION_COLS)
     return parts
 
@@ -112,10 +112,8 @@ def refresh_calls(
     """Recompute the call facts of the given partitions from all their staged events and replace them."""
     if not parts:
         return
-    ensure_checkpoint_dir(spark)
     staged = read_keyed(spark, staged_path).where(in_partitions(parts)).select(*STAGED_COLUMNS)
-    calls = with_partition(call_sessions(staged), buckets).checkpoint(eager=True)
-    overwrite_partitions(calls, calls_path, PARTITION_COLS)
+    overwrite_partitions(with_partition(call_sessions(staged), buckets), calls_path, PARTITION_COLS)
 
 
 def upsert_call_facts(

@@ -124,6 +124,18 @@ def test_backfill_removes_calls_that_left_the_raw_data_and_no_others(spark, scra
     assert {r.call_id for r in spark.read.parquet(calls).collect()} == {"call_20260303_2", "call_20260401_3"}
 
 
+def test_calls_are_refreshed_with_one_intermediate_copy_at_most(spark, scratch, monkeypatch):
+    staged, calls = f"{scratch}/staged", f"{scratch}/calls"
+    batch = event(spark, "call_20260302_1").union(event(spark, "call_20260302_1"))
+    made, kept = [], type(batch).checkpoint
+    monkeypatch.setattr(type(batch), "checkpoint", lambda df, *a, **k: made.append(df) or kept(df, *a, **k))
+    for copies in (0, 1):
+        made.clear()
+        upsert_call_facts(spark, batch, staged, calls)
+        assert len(made) == copies
+        assert [spark.read.parquet(path).count() for path in (staged, calls)] == [1, 1]
+
+
 def test_first_mart_build_of_an_empty_zone_reports_no_files(spark, scratch):
     os.makedirs(f"{scratch}/zone")
     tables.ensure_database(spark, "empty_marts", f"{scratch}/db")
