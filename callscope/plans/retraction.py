@@ -49,7 +49,9 @@ def withdraw_files(
         return
     calls = touched.withColumnRenamed("call_id", "_touched")
     of_them = F.col("call_id").eqNullSafe(F.col("_touched"))
-    left = raw.join(files, "source_file", "left_anti").join(calls, of_them, "left_semi")
+    # Only rows that belong in the touched partitions can be of these calls; the others needn't be shuffled to find that out.
+    near = with_partition(raw, buckets).where(in_partitions(parts))
+    left = near.join(files, "source_file", "left_anti").join(calls, of_them, "left_semi")
     staged = stage_events(left).checkpoint()
     for path, rows, columns in (
         (staged_path, staged, STAGED_COLUMNS), (calls_path, call_sessions(staged), SESSION_COLUMNS)

@@ -10,7 +10,7 @@ import regex
 
 from callscope.operators.sessions import call_sessions
 from callscope.operators.staging import stage_events
-from callscope.plans import transcript_search
+from callscope.plans import retraction, transcript_search
 from callscope.plans.retraction import TABLES, land_files, withdraw_files
 from callscope.plans.star_schema import publish_star_schema
 from callscope.plans.transcript_search import index_transcripts, search_transcripts
@@ -144,3 +144,15 @@ def test_withdrawn_files_leave_no_trace_and_can_land_again(spark, scratch, gone)
     if gone != ["absent"]:
         land_files(raw.where(raw.source_file.isin(gone)), scratch)
         check(raw)
+
+
+def test_withdrawal_looks_for_touched_calls_in_their_partitions_only(spark, scratch, monkeypatch):
+    columns = ", ".join(f"{c} string" for c in (*RAW_COLUMNS, "source_file"))
+    rows = [{**dict.fromkeys(RAW_COLUMNS, "x"), "call_id": f"call_2026030{d}_a", "source_file": f"f{d}"} for d in (1, 2)]
+    land_files(spark.createDataFrame(rows, columns), scratch)
+    seen = []
+    monkeypatch.setattr(retraction, "stage_events", lambda left: seen.append(left) or stage_events(left))
+    withdraw_files(spark.createDataFrame([("f1",)], "source_file string"), scratch)
+    plan = seen[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert "20260301/" in plan and "20260302/" not in plan
+    assert [r.call_id for r in spark.read.parquet(f"{scratch}/calls").collect()] == ["call_20260302_a"]
