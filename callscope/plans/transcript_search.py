@@ -8,7 +8,7 @@ earlier words. The words of a file are sorted in long stretches, so a search ski
 from __future__ import annotations
 
 import time
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,37 +33,41 @@ def _words(text: str) -> Column:
     return F.filter(F.split(F.lower(text), BETWEEN_WORDS), lambda w: w != "")
 
 
-def _sorted_places(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words of these events with their places, sorted by word and event."""
-    events = pa.Table.from_batches(batches).sort_by([(c, "ascending") for c in EVENT_KEY]).combine_chunks()
-    lists = pa.concat_arrays(events["words"].chunks)
-    event = pc.list_parent_indices(lists).to_numpy()
-    place = np.arange(len(event)) - np.searchsorted(event, event)
-    words = lists.flatten().dictionary_encode()
-    rank = np.argsort(pc.sort_indices(words.dictionary).to_numpy())
-    order = np.argsort(rank[words.indices.to_numpy()], kind="stable")
-    for start in range(0, len(order), 50_000):
-        part = order[start:start + 50_000]
-        keys = events.select(EVENT_KEY).take(event[part]).combine_chunks()
-        columns = [words.take(part).dictionary_decode(), *[pa.concat_arrays(keys[c].chunks) for c in EVENT_KEY]]
-        yield pa.record_batch([*columns, pa.array(place[part], pa.int32())], names=["word", *EVENT_KEY, "place"])
-
-
-def _places(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held, n = [], 0
-    for batch in batches:
-        held.append(batch)
-        n += pc.sum(pc.list_value_length(batch["words"])).as_py() or 0
-        if n >= SORTED_WORDS:
-            yield from _sorted_places(held)
-            held, n = [], 0
-    if n:
-        yield from _sorted_places(held)
+def _places(at_once: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A step that gives the words of events, sorted in stretches of about ``at_once`` words."""
+
+    def sorted_places(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The words of these events with their places, sorted by word and event."""
+        events = pa.Table.from_batches(batches).sort_by([(c, "ascending") for c in EVENT_KEY]).combine_chunks()
+        lists = pa.concat_arrays(events["words"].chunks)
+        event = pc.list_parent_indices(lists).to_numpy()
+        place = np.arange(len(event)) - np.searchsorted(event, event)
+        words = lists.flatten().dictionary_encode()
+        rank = np.argsort(pc.sort_indices(words.dictionary).to_numpy())
+        order = np.argsort(rank[words.indices.to_numpy()], kind="stable")
+        for start in range(0, len(order), 50_000):
+            part = order[start:start + 50_000]
+            keys = events.select(EVENT_KEY).take(event[part]).combine_chunks()
+            columns = [words.take(part).dictionary_decode(), *[pa.concat_arrays(keys[c].chunks) for c in EVENT_KEY]]
+            yield pa.record_batch([*columns, pa.array(place[part], pa.int32())], names=["word", *EVENT_KEY, "place"])
+
+    def places(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n = [], 0
+        for batch in batches:
+            held.append(batch)
+            n += pc.sum(pc.list_value_length(batch["words"])).as_py() or 0
+            if n >= at_once:
+                yield from sorted_places(held)
+                held, n = [], 0
+        if n:
+            yield from sorted_places(held)
+
+    return places
 
 
 def word_places(events: DataFrame) -> DataFrame:
     """Each word of each event with its place from 0; every task sorts the words of its own events, so none are shuffled."""
-    return events.select(*EVENT_KEY, _words("transcript").alias("words")).mapInArrow(_places, PLACES)
+    return events.select(*EVENT_KEY, _words("transcript").alias("words")).mapInArrow(_places(SORTED_WORDS), PLACES)
 
 
 def index_transcripts(staged: DataFrame, folder: str) -> None:

@@ -98,7 +98,7 @@ def test_phrases_are_found_from_the_index_alone(spark, scratch):
         assert found() == expected()
 
 
-def test_words_are_sorted_where_their_events_are(spark, monkeypatch):
+def test_words_are_sorted_where_their_events_are(spark):
     at = dt.datetime(2026, 3, 2)
     rows = [("b", at, "no yes no"), ("a", None, None), ("a", at, ""), ("c", at, "Yes, no"), ("a", at, "no")]
     events = spark.createDataFrame(rows, "call_id string, timestamp timestamp_ntz, transcript string")
@@ -107,11 +107,10 @@ def test_words_are_sorted_where_their_events_are(spark, monkeypatch):
     assert [(r.word, r.call_id, r.place) for r in places.collect()] == wanted
     assert "Exchange" not in places._jdf.queryExecution().executedPlan().toString()
     # Few words at once: the stretches end after the events "b" and "c".
-    monkeypatch.setattr(transcript_search, "SORTED_WORDS", 2)
     said = [("b", ["no", "yes", "no"]), ("c", ["yes", "no"]), ("a", ["no"])]
     batches = [pa.record_batch([[c], pa.array([at], pa.timestamp("us")), [w]], names=["call_id", "timestamp", "words"])
                for c, w in said]
-    found = [(r["word"], r["call_id"]) for b in transcript_search._places(batches) for r in b.to_pylist()]
+    found = [(r["word"], r["call_id"]) for b in transcript_search._places(2)(batches) for r in b.to_pylist()]
     assert found == [("no", "b"), ("no", "b"), ("yes", "b"), ("no", "c"), ("yes", "c"), ("no", "a")]
 
 
