@@ -5,6 +5,7 @@ Every job takes its locations as arguments; nothing here names a data folder.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -37,15 +38,18 @@ def ingest_landing_zone(spark: SparkSession, root: str, raw_table: str) -> LoadR
     """Load every ``.csv`` file of the zone into ``raw_table`` with one overwrite.
 
     With no matching file the table is left as it is and 0 files are reported.
-    The row count is observed while writing, so the data is read once.
+    The row count is observed while writing, so the data is read once. Unread
+    files are looked for meanwhile, so the load doesn't wait for that walk.
     """
-    files, unread = list_landing_zone(spark, root).count(), unread_files(spark, root)
-    if files == 0:
-        return LoadReport(files=0, rows=None, unread=unread)
-    loaded = Observation("landing_load")
-    rows = read_landing_zone(spark, root).select(*RAW_COLUMNS).observe(loaded, F.count(F.lit(1)).alias("rows"))
-    overwrite_table(rows, raw_table)
-    return LoadReport(files=files, rows=int(loaded.get["rows"]), unread=unread)
+    with ThreadPoolExecutor(1) as meanwhile:
+        unread = meanwhile.submit(unread_files, spark, root)
+        files = list_landing_zone(spark, root).count()
+        if files == 0:
+            return LoadReport(files=0, rows=None, unread=unread.result())
+        loaded = Observation("landing_load")
+        rows = read_landing_zone(spark, root).select(*RAW_COLUMNS).observe(loaded, F.count(F.lit(1)).alias("rows"))
+        overwrite_table(rows, raw_table)
+        return LoadReport(files=files, rows=int(loaded.get["rows"]), unread=unread.result())
 
 
 def append_csv_upload(spark: SparkSession, csv_path: str, raw_table: str) -> DataFrame:

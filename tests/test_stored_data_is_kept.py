@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import threading
 import time
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from callscope.functions import parse_event_time
 from callscope.operators.reports import call_kpis, distinct_companies
-from callscope.plans import analysis, staging
+from callscope.plans import analysis, loading, staging
 from callscope.plans.incremental import backfill_date_range, merge_staged_events, reload_changed_files, upsert_call_facts
 from callscope.plans.loading import build_call_marts, ingest_landing_zone
 from callscope.plans.models import sessions
@@ -186,3 +187,18 @@ def test_files_with_hidden_names_are_reported_and_stay_due(spark, scratch):
     spark.createDataFrame([], "path string, modified_at timestamp_ntz, loaded_at timestamp_ntz").write.parquet(manifest)
     assert {r.call_id for r in reload_changed_files(spark, zone, listing, manifest, raw).collect()} == {"a.csv", "_d/e.csv"}
     assert {r.path for r in spark.read.parquet(manifest).collect()} == {"a.csv", "_d/e.csv"}
+
+
+def test_load_does_not_wait_for_the_search_for_unread_files(spark, scratch, monkeypatch):
+    stored = threading.Event()
+
+    def store(*args):
+        tables.overwrite_table(*args)
+        stored.set()
+
+    monkeypatch.setattr(loading, "overwrite_table", store)
+    monkeypatch.setattr(loading, "unread_files", lambda *_: ["found later"] if stored.wait(60) else ["found before"])
+    write(f"{scratch}/zone/a.csv", HEADER + "t,c,n,call_initiated,x,co\n")
+    tables.ensure_database(spark, "walked", f"{scratch}/db")
+    report = ingest_landing_zone(spark, f"{scratch}/zone", "walked.raw")
+    assert (report.files, report.rows, report.unread) == (1, 1, ["found later"])
