@@ -2,13 +2,14 @@
 
 Every word has an embedding: the sum of hashed vectors for the word and its beginnings, so that unseen forms of a known
 word count too. Filters over one, two and three words run along the text, each keeps its highest value, and a linear
-layer makes these a score. The network is trained here, in numpy, on a bounded sample; training and calibration texts
+layer makes these a score. The network is trained in numpy, on a bounded sample; training and calibration texts
 are split, and the latter set a threshold for each language. The language is guessed from common words of the text.
 """
 
 from __future__ import annotations
 
 import copy
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -222,7 +223,8 @@ def train_from_tables(
 ) -> ToxicityModel:
     """Train on at most ``sample`` labelled documents of each label, chosen by a hash of the key.
 
-    ``usable`` and ``calibrates`` are conditions on the key. Null labels and keys are left out.
+    ``usable`` and ``calibrates`` are conditions on the key. Null labels and keys are left out. The network is trained
+    in a task, so that the driver holds neither the texts nor what training makes of them.
     """
     labelled = labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull() & usable).select(
         F.col(key), F.col(label).cast("int").alias("_label"), calibrates.alias("_calibrates")
@@ -231,13 +233,18 @@ def train_from_tables(
     chosen = labelled.where("_label = 0").orderBy(*order).limit(sample).unionByName(
         labelled.where("_label = 1").orderBy(*order).limit(sample)
     )
-    rows = docs.select(key, text).join(F.broadcast(chosen), key).orderBy(*order, text).toArrow().combine_chunks()
-    if not rows.num_rows:
+    rows = docs.select(key, text).join(F.broadcast(chosen), key).repartition(1).sortWithinPartitions(*order, text)
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if found := list(batches):
+            texts, toxic, held = pa.Table.from_batches(found).combine_chunks().columns
+            model = train(texts.combine_chunks(), toxic.to_numpy().astype(np.int64), held.to_numpy())
+            yield pa.RecordBatch.from_pydict({"model": pa.array([pickle.dumps(model)], pa.binary())})
+
+    trained = rows.select(text, "_label", "_calibrates").mapInArrow(fit, "model binary").collect()
+    if not trained:
         return train(pa.array([], pa.string()), np.empty(0, np.int64), np.empty(0, bool))
-    return train(
-        rows.column(text).combine_chunks(), rows.column("_label").to_numpy().astype(np.int64),
-        rows.column("_calibrates").to_numpy(),
-    )
+    return pickle.loads(trained[0].model)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", name: str = "score") -> DataFrame:

@@ -1,6 +1,7 @@
 """Operators on document collections against brute-force versions, on small made-up texts."""
 
 import itertools
+import os
 import random
 import re
 import textwrap
@@ -292,3 +293,21 @@ def test_toxicity_learns_words_and_scores_held_out_texts(spark):
     scores = {r.doc_id: r.score for r in score_toxicity(docs(spark, held), model).collect()}
     assert sum((scores[i] >= 0.5) == (i % 2 == 1) for i in range(200)) >= 190
     assert 0 <= scores[1000] == scores[1002] < 0.5
+
+
+def test_toxicity_is_learned_outside_the_driver(spark, monkeypatch):
+    from callscope.llm import toxicity
+
+    rng = random.Random(9)
+    texts = [(i, " ".join(words(rng, 40, 300) + ["insult"] * (i % 4 == 0))) for i in range(200)]  # made up for the test
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i, _ in texts], "doc_id long, toxic int")
+    order = [r.doc_id for r in labels.orderBy(F.xxhash64("doc_id", F.lit(7))).collect()]
+    expected = toxicity.train(
+        pa.array([texts[i][1] for i in order]), np.array([int(i % 4 == 0) for i in order]), np.array([i % 5 == 1 for i in order])
+    )
+    learn = [docs(spark, texts), labels, F.lit(True), F.col("doc_id") % 5 == 1]
+    model = toxicity.train_from_tables(*learn)
+    assert np.allclose(model.vectors, expected.vectors, atol=1e-4)
+    assert np.allclose(model.thresholds, expected.thresholds, atol=1e-3)
+    monkeypatch.setattr(toxicity, "train", lambda *_: os.getpid())
+    assert toxicity.train_from_tables(*learn) != os.getpid()
